@@ -129,9 +129,19 @@ def clean_cases(feed: DataFrame, domain: DataFrame) -> DataFrame:
     values missing are carried from up to 3 preceding deliveries; 7-day
     means (1 dp) count the last 7 kept rows; rates are per 100,000 (2 dp).
     """
-    parsed = parse_feed(feed, CASES).where(
+    return cases_from_parsed(parse_valid_cases(feed), domain)
+
+
+def parse_valid_cases(feed: DataFrame) -> DataFrame:
+    """Parsed case rows with a report day and a code (codes not yet checked)."""
+    return parse_feed(feed, CASES).where(
         F.col("report_date").isNotNull() & F.col("state_code").isNotNull()
     )
+
+
+def cases_from_parsed(parsed: DataFrame, domain: DataFrame) -> DataFrame:
+    """The cleaned cases from parsed rows (or from any superset of each
+    (code, day)'s last deliveries, such as a stored tail of them)."""
     kept = repair_in_arrival_order(
         parsed, ["state_code"], CASE_FILLED, CASES.fill_limit, CASE_IMPUTE_PAIRS
     )
@@ -151,6 +161,10 @@ def clean_cases(feed: DataFrame, domain: DataFrame) -> DataFrame:
     return out.select(*CLEAN_CASES_COLUMNS)
 
 
+# Deliveries per (code, day) that the cases repair can ever look at.
+CASES_TAIL_ROWS = CASES.fill_limit + 1
+
+
 def clean_vax_state(feed: DataFrame, domain: DataFrame) -> DataFrame:
     """Vaccinations by location → one row per (report_date, state_code).
 
