@@ -40,3 +40,21 @@ def with_global_position(
         running += sizes.get(pid, 0)
     offset_of = F.array(*[F.lit(o).cast("bigint") for o in offsets])[F.col("_pid")]
     return tagged.withColumn(col, offset_of + F.col("_idx")).drop("_pid", "_idx")
+
+
+def with_global_rank(
+    df: DataFrame, value_col: str, descending: bool = True, num_partitions: int | None = None, col: str = "rank"
+) -> DataFrame:
+    """SQL ``rank()`` over the whole table, without a single-partition window.
+
+    Rank = 1 + the number of rows ordered strictly before: rows are numbered
+    by a distributed range sort, and each value takes the smallest number
+    among its rows (equal values share a rank; gaps follow). Rows whose value
+    is NULL are ranked after all others, as ``NULLS LAST``.
+    """
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_last()
+    positioned = with_global_position(df, [key], parts, col="_pos")
+    first = positioned.groupBy(F.col(value_col).alias("_value")).agg(F.min("_pos").alias("_first"))
+    ranked = positioned.join(first, on=F.col(value_col).eqNullSafe(F.col("_value")), how="inner")
+    return ranked.select(*df.columns, (F.col("_first") + 1).cast("int").alias(col))

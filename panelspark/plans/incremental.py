@@ -48,7 +48,9 @@ from panelspark.sources.tables import locations, read_table
 
 log = logging.getLogger("panelspark")
 
-TAIL_BUCKETS = 64
+# Hash buckets of the tail: a batch rewrites only the buckets of the codes it
+# touches. Raise it with the number of codes; 16 keeps listing cheap here.
+TAIL_BUCKETS = 16
 _BUCKET_SQL = f"cast(pmod(hash(state_code), {TAIL_BUCKETS}) as string)"
 
 CASES_TAIL = TableSpec(
@@ -132,29 +134,43 @@ class CasesMaintainer:
         touched_old = old_tail.join(keys, ["state_code", "report_date"], "left_semi").drop("_slot")
         new_groups = last_rows_per_group(
             touched_old.unionByName(fresh), ["state_code", "report_date"], "src_seq", CASES_TAIL_ROWS
-        )
-        history = old_tail.join(keys, ["state_code", "report_date"], "left_anti").unionByName(new_groups)
-        recomputed = cases_from_parsed(history.drop("_slot"), self.domain)
-        old_facts = self.store.read(CURRENT_CASES).join(codes, "state_code", "left_semi")
-        changed = recomputed.subtract(old_facts.select(*CLEAN_CASES_COLUMNS))
-        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
-        new_groups = new_groups.persist(StorageLevel.MEMORY_AND_DISK)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            n_changed = changed.count()
-            staged = [stage_upsert(self.store, CASES_TAIL, new_groups, version, unique=True)]
-            if n_changed:
-                staged.append(stage_upsert(self.store, CURRENT_CASES, changed, version, unique=True))
-            self.store.commit(version, staged, tag)
+            history = old_tail.join(keys, ["state_code", "report_date"], "left_anti").unionByName(new_groups)
+            recomputed = cases_from_parsed(history.drop("_slot"), self.domain)
+            old_facts = self.store.read(CURRENT_CASES).join(codes, "state_code", "left_semi")
+            changed = recomputed.subtract(old_facts.select(*CLEAN_CASES_COLUMNS)).persist(
+                StorageLevel.MEMORY_AND_DISK
+            )
+            try:
+                counts = {
+                    r[0]: r[1]
+                    for r in changed.groupBy(CURRENT_CASES.partition_value().alias("_p")).count().collect()
+                }
+                staged = [stage_upsert(self.store, CASES_TAIL, new_groups, version, unique=True, parts=buckets)]
+                if counts:
+                    staged.append(
+                        stage_upsert(self.store, CURRENT_CASES, changed, version, unique=True, parts=list(counts))
+                    )
+                self.store.commit(version, staged, tag)
+            finally:
+                changed.unpersist()
         finally:
-            changed.unpersist()
             new_groups.unpersist()
-        return n_changed
+        return sum(counts.values())
+
 
+def run_ranges(runs: Iterable[int], per_commit: int, single_last: int = 0) -> list[tuple[int, int]]:
+    """Consecutive groups of landing runs in ascending order.
 
-def run_ranges(runs: Iterable[int], per_commit: int) -> list[tuple[int, int]]:
-    """Consecutive groups of landing runs, ``per_commit`` runs each, ascending."""
+    The last ``single_last`` runs get one commit each (daily increments);
+    the runs before them are grouped ``per_commit`` at a time (a backfill).
+    """
     runs = sorted(set(runs))
-    return [(runs[i], runs[min(i + per_commit, len(runs)) - 1]) for i in range(0, len(runs), per_commit)]
+    split = max(0, len(runs) - single_last)
+    head, tail = runs[:split], runs[split:]
+    groups = [(head[i], head[min(i + per_commit, len(head)) - 1]) for i in range(0, len(head), per_commit)]
+    return groups + [(r, r) for r in tail]
 
 
 def incremental_fetch_upsert(
@@ -163,15 +179,16 @@ def incremental_fetch_upsert(
     domain: DataFrame,
     root: str,
     runs_per_commit: int = 1,
+    single_last: int = 0,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Apply landed case rows in ascending landing runs to a cases fact table.
 
     After the commit tagged r, the table equals the cleaned cases of all rows
     with load_run <= r. A rerun resumes after the last committed run. With
-    ``runs_per_commit`` > 1, consecutive runs share a commit (fewer, larger
-    batches; the same table after each commit point). ``stop_after`` ends
-    the run after that many commits, as an operator stop would.
+    ``runs_per_commit`` > 1, consecutive runs share a commit (a backfill);
+    the last ``single_last`` runs are then applied one commit per run.
+    ``stop_after`` ends the run after that many commits, as a stop would.
     """
     maintainer = CasesMaintainer(spark, root, domain)
     last = maintainer.last_tag()
@@ -180,7 +197,7 @@ def incremental_fetch_upsert(
         pending = pending.where(F.col("load_run") > F.lit(last))
     # one number per landing run: bounded by the calendar, not by the rows
     runs = [r[0] for r in pending.collect()]
-    for i, (first, last_run) in enumerate(run_ranges(runs, runs_per_commit)):
+    for i, (first, last_run) in enumerate(run_ranges(runs, runs_per_commit, single_last)):
         if stop_after is not None and i >= stop_after:
             break
         batch = feed.where(F.col("load_run").between(first, last_run))
@@ -190,15 +207,13 @@ def incremental_fetch_upsert(
 
 
 def incremental_fetch_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every landing run of ``case_reports`` to a new fact table.
-
-    Runs are committed in groups of 64 so that the whole history lands in
-    about fifteen commits.
-    """
+    """Backfill ``case_reports`` up to its last two landing runs in one commit,
+    then apply each of those two runs as its own commit."""
     return incremental_fetch_upsert(
         spark,
         read_table(spark, data_dir, CASES.table),
         locations(spark, data_dir),
         new_work_dir(spark, "incremental_cases"),
-        runs_per_commit=64,
+        runs_per_commit=1_000_000,
+        single_last=2,
     )

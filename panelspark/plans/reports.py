@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.formatting import format_count, monday_on_or_before
 from panelspark.functions.numeric import round_half_even, safe_ratio_pct
 from panelspark.operators.cleaning import complete_rows, date_range, exclude_code
+from panelspark.operators.ordering import with_global_rank
 from panelspark.operators.timeseries import ordered_window, preceding_mean, running_total
 from panelspark.plans.cleaning import (
     build_dimension,
@@ -344,15 +345,14 @@ def week_over_week_change(cases: DataFrame) -> DataFrame:
 def rate_ranking(comparison: DataFrame) -> DataFrame:
     """Rank locations (rollup excluded) by their highest cases per 100k.
 
-    Equal values share a rank and gaps follow. The ranked set has one row per
-    location, so a single ordered window over it stays small.
+    Equal values share a rank and gaps follow. The rank comes from a
+    distributed range sort, so the number of locations is not limited by
+    what one task can hold.
     """
     ranked = comparison.where(F.col("total_cases_per_100k").isNotNull()).select(
         "state_code", "total_cases_per_100k"
     )
-    return ranked.withColumn(
-        "rank", F.rank().over(Window.orderBy(F.desc("total_cases_per_100k"))).cast("int")
-    )
+    return with_global_rank(ranked, "total_cases_per_100k", descending=True)
 
 
 def vax_milestone_dates(vax_state: DataFrame) -> DataFrame:

@@ -234,18 +234,24 @@ def upsert(
 
 
 def stage_upsert(
-    store: TableStore, spec: TableSpec, batch: DataFrame, version: str, unique: bool = False
+    store: TableStore,
+    spec: TableSpec,
+    batch: DataFrame,
+    version: str,
+    unique: bool = False,
+    parts: Sequence[str] | None = None,
 ) -> Staged:
     """Stage the merge of ``batch`` into ``spec`` as ``version``; return what was staged.
 
     Unless ``unique`` says the batch already has one row per key, a repeated
-    key keeps its last row as read.
+    key keeps its last row as read. ``parts`` may name the partitions the
+    batch touches when the caller already knows them.
     """
     if not unique:
         batch = keep_last_per_key(batch, spec.keys)
     batch = conform_to_schema(batch, spec.schema)
     if spec.partition_col:
-        touched = sorted(
+        touched = sorted(parts) if parts is not None else sorted(
             r[0] for r in batch.select(spec.partition_value().alias("_p")).distinct().collect()
         )
         old = store.read(spec, parts=touched)

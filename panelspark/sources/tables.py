@@ -6,9 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Raw feed tables: large, and parsed row by row, so worth spreading over all cores.
+FEED_TABLES = frozenset(
+    {"case_reports", "vax_state_reports", "vax_national_reports", "api_pages"}
+)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One landed table, stored as ``<data_dir>/<name>.parquet``.
+
+    A raw feed table read as fewer splits than the cluster has cores (a
+    small file, or one with a single row group) is spread round-robin first,
+    so that parsing runs on every core. Large inputs already have more
+    splits than cores and are left alone. Filters and column pruning still
+    reach the scan below the spread.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if name in FEED_TABLES:
+        return spread_small_input(df)
+    return df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when the scan has fewer splits than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:
