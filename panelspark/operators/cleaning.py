@@ -36,7 +36,7 @@ def keep_known_codes(df: DataFrame, code_col: str, domain: DataFrame) -> DataFra
     A semi join adds no columns and never duplicates a row.
     """
     codes = domain.select(F.col("state_code").alias(code_col))
-    return df.join(codes, on=code_col, how="left_semi")
+    return df.join(codes, on=code_col, how="left_semi").select(*df.columns)
 
 
 def null_negatives(df: DataFrame, cols: Iterable[str]) -> DataFrame:

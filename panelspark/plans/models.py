@@ -112,7 +112,7 @@ def fit_logistic(t: np.ndarray, p: np.ndarray, grid: int = 60, steps: int = 50)
         jac = np.column_stack([d, k * d * d * e * (tc - m), -k * d * d * e * r])
         resid = p - f
         a = jac.T @ jac
-        step = np.linalg.solve(a + damping * np.diag(np.diag(a) + 1e-12), jac.T @ resid)
+        step = np.linalg.lstsq(a + damping * np.diag(np.diag(a) + 1e-12), jac.T @ resid, rcond=None)[0]
         trial = params + step
         trial_error = error(*trial) if trial[0] > 0 and trial[1] > 0 else np.inf
         if trial_error < current:

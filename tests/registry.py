@@ -11,6 +11,8 @@ from panelspark.plans import (
     quality_sql,
     reports,
     reports_sql,
+    steps,
+    steps_sql,
     warehouse,
     warehouse_sql,
 )
@@ -69,3 +71,41 @@ WRITERS = {
     "stream_late_rows": (ingest.stream_late_rows_job, ingest_sql.STREAM_LATE_ROWS_SQL),
     "stream_kpi_totals": (ingest.stream_kpi_totals_job, ingest_sql.STREAM_KPI_TOTALS_SQL),
 }
+
+STEPS = {
+    name: (getattr(steps, f"{name}_job"), getattr(steps_sql, f"{name.upper()}_SQL"))
+    for name in (
+        "rename_columns",
+        "safe_date",
+        "safe_numeric",
+        "drop_null_keys",
+        "domain_filter",
+        "null_negatives",
+        "date_range_filter",
+        "key_filter",
+        "exclude_rollup",
+        "complete_rows",
+        "dedup_keep_last",
+        "impute_delta",
+        "forward_fill",
+        "rolling_mean",
+        "cumulative_to_delta",
+        "lookup_enrich",
+        "fact_dim_join",
+        "latest_snapshot",
+        "entity_date_grid",
+        "group_max",
+        "global_aggregates",
+        "describe",
+        "row_audit",
+        "sort_rows",
+        "top_k",
+        "union_batches",
+        "format_date",
+        "round_half_even",
+        "clip",
+        "rate_per_100k",
+        "capped_percent",
+        "format_count",
+    )
+}

@@ -6,9 +6,9 @@ import os
 
 import pytest
 from oracle import assert_same_rows, duck, spark_rows, sql_rows
-from registry import CLEANING, QUALITY, REPORTS, SOURCES, WRITERS
+from registry import CLEANING, QUALITY, REPORTS, SOURCES, STEPS, WRITERS
 
-FAST = {**CLEANING, **REPORTS, **QUALITY, **SOURCES}
+FAST = {**CLEANING, **REPORTS, **QUALITY, **SOURCES, **STEPS}
 
 
 @pytest.fixture(scope="module")
