@@ -74,5 +74,8 @@ def run_named_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dashboard refresh over the whole history for the default location."""
-    return dashboard_view(CleanTables(spark, data_dir))
+    """A dashboard refresh over the whole history for the default location.
+
+    The cleaned tables are computed once and checkpointed; every panel reads them.
+    """
+    return dashboard_view(CleanTables(spark, data_dir).checkpointed())

@@ -29,6 +29,7 @@ from panelspark.plans.cleaning import (
     clean_vax_national,
     clean_vax_state,
 )
+from panelspark.session import ensure_checkpoint_dir
 from panelspark.sources.feeds import CASES, VAX_NATIONAL, VAX_STATE
 from panelspark.sources.tables import locations, read_table
 
@@ -69,10 +70,29 @@ class CleanTables:
     def dimension(self) -> DataFrame:
         return build_dimension(self.cases)
 
+    def checkpointed(self) -> CleanTables:
+        """The same tables computed once and written to the checkpoint folder.
 
-def _latest_day(df: DataFrame) -> Column:
-    """The table's greatest report_date, as an uncorrelated scalar subquery."""
-    return df.select(F.max("report_date")).scalar()
+        For jobs that build many results from the cleaned tables: each is
+        cleaned once, and every later plan reads the written rows (the
+        lineage is cut, so a lost executor does not re-run the cleaning).
+        """
+        ensure_checkpoint_dir(self.spark)
+        done = CleanTables(self.spark, self.data_dir)
+        for name in ("cases", "vax_state", "vax_national"):
+            done.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return done
+
+
+def on_latest_day(df: DataFrame) -> DataFrame:
+    """Rows on the table's greatest report_date (none when the table is empty).
+
+    A join with the one-row maximum (broadcast: one row is a proven bound)
+    keeps both sides in one plan, so Spark computes ``df`` once and reuses
+    its shuffles for the maximum.
+    """
+    latest = df.agg(F.max("report_date").alias("report_date"))
+    return df.join(F.broadcast(latest), on="report_date", how="inner")
 
 
 def _exact_mean_of_1dp(c: str) -> Column:
@@ -132,7 +152,7 @@ def national_vax_trend(vax_national: DataFrame, start=None, end=None) -> DataFra
 
 def latest_vax_by_state(vax_state: DataFrame, dimension: DataFrame) -> DataFrame:
     """Percent fully vaccinated on the table's latest day, for dimension codes."""
-    latest = vax_state.where(F.col("report_date") == _latest_day(vax_state))
+    latest = on_latest_day(vax_state)
     return (
         latest.select("state_code", "pct_fully_vaccinated", "fully_vaccinated")
         .join(dimension.select("state_code", "population"), on="state_code", how="inner")
@@ -150,9 +170,7 @@ def state_cases_vs_vax(cases: DataFrame, vax_state: DataFrame) -> DataFrame:
         F.max("total_cases_per_100k").alias("total_cases_per_100k"),
         F.max("total_deaths_per_100k").alias("total_deaths_per_100k"),
     )
-    latest = vax_state.where(F.col("report_date") == _latest_day(vax_state)).select(
-        "state_code", "pct_fully_vaccinated"
-    )
+    latest = on_latest_day(vax_state).select("state_code", "pct_fully_vaccinated")
     return rates.join(latest, on="state_code", how="left").orderBy(
         F.desc_nulls_last("total_cases_per_100k"), F.asc("state_code")
     )
@@ -175,11 +193,14 @@ def kpi_totals(cases: DataFrame, vax_national: DataFrame) -> DataFrame:
     totals = exclude_code(cases, ROLLUP_CODE).agg(
         F.sum("new_cases").alias("total_new_cases"), F.sum("new_deaths").alias("total_new_deaths")
     )
+    national = vax_national.select(
+        F.struct(F.max("doses_administered").alias("d"), F.max("fully_vaccinated").alias("f"))
+    ).scalar()
     return totals.select(
         "total_new_cases",
         "total_new_deaths",
-        vax_national.select(F.max("doses_administered")).scalar().alias("total_doses"),
-        vax_national.select(F.max("fully_vaccinated")).scalar().alias("total_fully_vax"),
+        national.getField("d").alias("total_doses"),
+        national.getField("f").alias("total_fully_vax"),
     )
 
 
@@ -367,7 +388,7 @@ def vax_milestone_dates(vax_state: DataFrame) -> DataFrame:
 
 def dose_mix_share(vax_state: DataFrame) -> DataFrame:
     """Share of doses by maker per location on the latest report day."""
-    latest = vax_state.where(F.col("report_date") == _latest_day(vax_state))
+    latest = on_latest_day(vax_state)
     total = F.col("doses_janssen") + F.col("doses_moderna") + F.col("doses_pfizer")
     out = latest.select("state_code", "doses_janssen", "doses_moderna", "doses_pfizer", total.alias("maker_total"))
     return out.select(

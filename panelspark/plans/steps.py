@@ -198,7 +198,7 @@ def fact_dim_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """State vaccination rows on the table's latest report day."""
     vax = CleanTables(spark, data_dir).vax_state
-    return vax.where(F.col("report_date") == vax.select(F.max("report_date")).scalar())
+    return reports.on_latest_day(vax).select(*vax.columns)
 
 
 def entity_date_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:

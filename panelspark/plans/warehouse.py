@@ -40,7 +40,6 @@ from panelspark.sources.feeds import CASES, VAX_NATIONAL, VAX_STATE
 from panelspark.sources.table_store import (
     TableSpec,
     TableStore,
-    keep_last_per_key,
     new_version_id,
     stage_upsert,
 )
@@ -107,8 +106,9 @@ def load_star_schema(
 
     Creates missing tables (existing data stays), conforms each batch to its
     table, checks keys not NULL, unique and referencing the dimension, and
-    fails before writing anything when a check finds a row. Returns
-    (table_name, rows_written); an empty batch writes nothing.
+    fails before writing anything when a check finds a row (a batch with a
+    repeated key fails rather than being deduplicated). Returns (table_name,
+    rows_written); an empty batch writes nothing.
     """
     store = TableStore(spark, root)
     store.create_if_absent(STAR_TABLES)
@@ -119,16 +119,16 @@ def load_star_schema(
         FACT_VAX_NATIONAL.name: vax_national,
     }
     specs = {s.name: s for s in STAR_TABLES}
-    batches = {
-        name: keep_last_per_key(df, specs[name].keys).persist(StorageLevel.MEMORY_AND_DISK)
-        for name, df in batches.items()
-    }
+    batches = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in batches.items()}
     try:
         for name, df in batches.items():
             keys = specs[name].keys
-            nulls = df.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]))
-            require_empty(nulls, f"{name}: NULL natural key")
-            require_empty(find_duplicate_keys(df, keys), f"{name}: repeated natural key")
+            null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+            # one pass per table finds both NULL and repeated keys
+            bad = find_duplicate_keys(df, keys).unionByName(
+                df.where(null_key).select(*keys).withColumn("n_rows", F.lit(1).cast("bigint"))
+            )
+            require_empty(bad, f"{name}: NULL or repeated natural key")
         merged_dim = store.read(DIM_STATE).select("state_code").unionByName(
             batches[DIM_STATE.name].select("state_code")
         )
@@ -143,7 +143,7 @@ def load_star_schema(
         counts = {name: df.count() for name, df in batches.items()}
         version = new_version_id()
         staged = [
-            stage_upsert(store, specs[name], df, version)
+            stage_upsert(store, specs[name], df, version, unique=True)
             for name, df in batches.items()
             if counts[name] > 0
         ]

@@ -88,6 +88,10 @@ def test_star_schema_load_twice_is_unchanged_and_checked(spark, data):
     with pytest.raises(ConstraintViolation):
         load_star_schema(spark, root, t.cases, t.vax_state.unionByName(bad), t.vax_national)
     assert_same_rows(spark_rows(read_star_table(spark, root, "fact_cases")), before["fact_cases"], "after failure")
+    # a batch holding a key twice fails the checks too
+    with pytest.raises(ConstraintViolation):
+        load_star_schema(spark, root, t.cases.unionByName(t.cases.limit(1)), t.vax_state, t.vax_national)
+    assert_same_rows(spark_rows(read_star_table(spark, root, "fact_cases")), before["fact_cases"], "after repeat")
 
 
 def test_incremental_resumes_after_stop(spark, feed, domain, expected_cases):
