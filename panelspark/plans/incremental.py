@@ -4,9 +4,9 @@ The cleaning rules only ever look at the last few deliveries of each
 (location, day): the repair reaches back a fixed number of rows. That tail
 of deliveries is therefore a complete, bounded state. Each batch of landed
 rows is merged into the stored tail; every location the batch touches is
-recomputed over its whole history from the tail (late rows change later
-imputed values and 7-day means too); and only the fact rows that changed
-are upserted. Tail and facts move together in one commit that also records
+recomputed from its first changed day on (late rows change later imputed
+values and 7-day means too; earlier days cannot change), with a few earlier
+days as context; and only the fact rows that changed are upserted. Tail and facts move together in one commit that also records
 the batch's tag (the landing run, or the stream's batch id), so a restart
 resumes after the last commit and never applies a batch twice.
 
@@ -21,7 +21,7 @@ import logging
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -43,7 +43,7 @@ from panelspark.plans.cleaning import (
 from panelspark.plans.warehouse import MONTH_SQL
 from panelspark.session import new_work_dir
 from panelspark.sources.feeds import CASES
-from panelspark.sources.table_store import TableSpec, TableStore, new_version_id, stage_upsert
+from panelspark.sources.table_store import EMPTY_PART, TableSpec, TableStore, new_version_id, stage_upsert
 from panelspark.sources.tables import locations, read_table
 
 log = logging.getLogger("panelspark")
@@ -51,6 +51,12 @@ log = logging.getLogger("panelspark")
 # Hash buckets of the tail: a batch rewrites only the buckets of the codes it
 # touches. Raise it with the number of codes; 16 keeps listing cheap here.
 TAIL_BUCKETS = 16
+# Reported days before a location's first changed day that a recomputation
+# needs: the 7-day mean of that day spans the six kept rows before it, and
+# the oldest of those needs the delivery before it (a seventh day at most)
+# for its imputed daily value. The repairs reach back three deliveries, and
+# every reported day holds at least one.
+CONTEXT_DAYS = 7
 _BUCKET_SQL = f"cast(pmod(hash(state_code), {TAIL_BUCKETS}) as string)"
 
 CASES_TAIL = TableSpec(
@@ -99,6 +105,9 @@ class CasesMaintainer:
         """Tag of the last committed batch, or None before the first."""
         return self.store.last_tag()
 
+    def _has_rows(self, spec: TableSpec) -> bool:
+        return any(p != EMPTY_PART for p in self.store.current_versions(spec.name))
+
     def facts(self) -> DataFrame:
         return self.store.read(CURRENT_CASES).select(*CLEAN_CASES_COLUMNS)
 
@@ -136,12 +145,18 @@ class CasesMaintainer:
             touched_old.unionByName(fresh), ["state_code", "report_date"], "src_seq", CASES_TAIL_ROWS
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            history = old_tail.join(keys, ["state_code", "report_date"], "left_anti").unionByName(new_groups)
-            recomputed = cases_from_parsed(history.drop("_slot"), self.domain)
-            old_facts = self.store.read(CURRENT_CASES).join(codes, "state_code", "left_semi")
-            changed = recomputed.subtract(old_facts.select(*CLEAN_CASES_COLUMNS)).persist(
-                StorageLevel.MEMORY_AND_DISK
-            )
+            first = fresh.groupBy("state_code").agg(F.min("report_date").alias("_d0"))
+            recomputed = self._recompute_from(first, old_tail, keys, new_groups)
+            if self._has_rows(CURRENT_CASES):
+                old_facts = (
+                    self.store.read(CURRENT_CASES)
+                    .join(first, "state_code")
+                    .where(F.col("report_date") >= F.col("_d0"))
+                )
+                changed = recomputed.subtract(old_facts.select(*CLEAN_CASES_COLUMNS))
+            else:  # first commit: every recomputed row is new
+                changed = recomputed
+            changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 counts = {
                     r[0]: r[1]
@@ -160,6 +175,32 @@ class CasesMaintainer:
         return sum(counts.values())
 
 
+    def _recompute_from(
+        self, first: DataFrame, old_tail: DataFrame, keys: DataFrame, new_groups: DataFrame
+    ) -> DataFrame:
+        """Cleaned rows of each touched code from its first changed day on.
+
+        Rows before that day cannot change (every rule looks backwards). The
+        recomputation needs, as context, the deliveries of the code's last
+        ``CONTEXT_DAYS`` reported days before it: they hold the deliveries the
+        repairs reach back to and the kept rows the 7-day mean spans. Context
+        rows are used, not emitted. ``first`` holds each code's first changed
+        day (``_d0``).
+        """
+        tail = old_tail.join(keys, ["state_code", "report_date"], "left_anti").join(first, "state_code")
+        before = tail.where(F.col("report_date") < F.col("_d0"))
+        recent = before.select("state_code", "report_date").distinct().withColumn(
+            "_rank", F.row_number().over(Window.partitionBy("state_code").orderBy(F.desc("report_date")))
+        ).where(F.col("_rank") <= CONTEXT_DAYS)
+        context = before.join(recent, ["state_code", "report_date"], "left_semi")
+        after = tail.where(F.col("report_date") >= F.col("_d0"))
+        history = context.unionByName(after).drop("_d0").unionByName(new_groups)
+        recomputed = cases_from_parsed(history.drop("_slot"), self.domain)
+        return recomputed.join(first, "state_code").where(F.col("report_date") >= F.col("_d0")).select(
+            *CLEAN_CASES_COLUMNS
+        )
+
+
 def run_ranges(runs: Iterable[int], per_commit: int, single_last: int = 0) -> list[tuple[int, int]]:
     """Consecutive groups of landing runs in ascending order.
 
