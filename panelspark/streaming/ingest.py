@@ -13,8 +13,9 @@ recognised and skipped, so no row is lost or counted twice.
 * ``stream_latest_by_location`` keeps each location's latest valid report.
 * ``stream_late_rows`` emits rows landing more than a week after their day.
 * ``stream_kpi_totals`` keeps the headline figures current.
-* ``stream_watermarked_daily_cases`` sums first deliveries per report day and
-  closes each day after a lateness allowance, dropping later rows.
+* ``stream_watermarked_daily_cases`` sums the latest on-time delivery of each
+  location per report day and closes each day after a lateness allowance,
+  dropping rows that arrive later.
 """
 
 from __future__ import annotations
@@ -371,23 +372,29 @@ def stream_kpi_totals(
     return TableStore(spark, national_root).read(KPI).drop("one")
 
 
-def watermarked_daily_cases(stream: DataFrame, domain: DataFrame, allowed_lateness: str = "14 days") -> DataFrame:
-    """New cases per report day from first deliveries, closed after ``allowed_lateness``.
+def watermarked_daily_cases(stream: DataFrame, domain: DataFrame, allowed_days: int = 14) -> DataFrame:
+    """New cases per report day, closed ``allowed_days`` after the day.
 
-    Event time is the report day. A (location, day) counts once, with its
-    first delivery; rows for a day older than the watermark are dropped, and
-    a day's total is emitted once, when the watermark passes its end.
+    Event time is the report day; the watermark trails the newest report day
+    by ``allowed_days``. Each (day, location) counts its latest on-time
+    delivery (by src_seq, as the cleaning keeps the last); when the watermark
+    passes the day, the per-location values are emitted once to a second
+    aggregation that sums them per day. A row landing more than
+    ``allowed_days`` after its report day is dropped on arrival, so the
+    result does not depend on how rows fall into micro-batches.
     """
     parsed = _valid_parsed(stream, domain).withColumn("event_time", F.col("report_date").cast("timestamp"))
-    firsts = parsed.withWatermark("event_time", allowed_lateness).dropDuplicatesWithinWatermark(
-        ["state_code", "report_date"]
+    on_time = parsed.where(F.datediff(utc_date("fetched_at"), F.col("report_date")) <= allowed_days)
+    per_location = (
+        on_time.withWatermark("event_time", f"{allowed_days} days")
+        .groupBy(F.window("event_time", "1 day"), "state_code")
+        .agg(F.max_by("new_cases", "src_seq").alias("new_cases"))
     )
-    return firsts.groupBy(F.window("event_time", "1 day")).agg(
+    per_day = per_location.groupBy(F.window(F.window_time("window"), "1 day").alias("day")).agg(
         F.sum("new_cases").alias("new_cases"),
         F.count(F.lit(1)).alias("locations_reporting"),
-    ).select(
-        F.col("window.start").cast("date").alias("report_date"), "new_cases", "locations_reporting"
     )
+    return per_day.select(F.col("day.start").cast("date").alias("report_date"), "new_cases", "locations_reporting")
 
 
 DAILY_CASES = TableSpec(
