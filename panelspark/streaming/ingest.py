@@ -380,11 +380,16 @@ def watermarked_daily_cases(stream: DataFrame, domain: DataFrame, allowed_days:
     delivery (by src_seq, as the cleaning keeps the last); when the watermark
     passes the day, the per-location values are emitted once to a second
     aggregation that sums them per day. A row landing more than
-    ``allowed_days`` after its report day is dropped on arrival, so the
-    result does not depend on how rows fall into micro-batches.
+    ``allowed_days`` after its report day, or dated after its landing day, is
+    dropped on arrival, so the result does not depend on how rows fall into
+    micro-batches.
     """
     parsed = _valid_parsed(stream, domain).withColumn("event_time", F.col("report_date").cast("timestamp"))
-    on_time = parsed.where(F.datediff(utc_date("fetched_at"), F.col("report_date")) <= allowed_days)
+    # a report day after its own landing day (a mistyped year) would push the
+    # watermark far ahead and close every real day early: such rows are dropped
+    on_time = parsed.where(
+        F.datediff(utc_date("fetched_at"), F.col("report_date")).between(0, allowed_days)
+    )
     per_location = (
         on_time.withWatermark("event_time", f"{allowed_days} days")
         .groupBy(F.window("event_time", "1 day"), "state_code")
