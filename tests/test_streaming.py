@@ -27,7 +27,7 @@ def test_watermarked_daily_cases_close_days_and_drop_late_rows(spark):
     d1 = dt.date(2022, 3, 1)
     domain = spark.createDataFrame([("AA", 100), ("BB", 200)], "state_code string, population bigint")
     batches = [
-        [row(1, d1, "AA", "5", d1), row(2, d1, "BB", "7", d1), row(3, d1 + dt.timedelta(1), "AA", "4", d1),
+        [row(1, d1, "AA", "5", d1), row(2, d1, "BB", "7", d1), row(3, d1 + dt.timedelta(1), "AA", "4", d1 + dt.timedelta(1)),
          row(4, d1, "AA", "50", d1)],  # a second delivery of (AA, d1): the latest counts
         [row(5, d1 + dt.timedelta(30), "AA", "9", d1 + dt.timedelta(30))],  # moves the watermark on
         [row(6, d1 + dt.timedelta(1), "BB", "11", d1 + dt.timedelta(31))],  # its day closed already: dropped
