@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.session import ensure_checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -23,16 +24,18 @@ def with_global_position(
 
     The rows are range-partitioned and sorted in parallel; each partition's
     row count (one number per partition) gives its starting offset, so no
-    task ever sees more than its own range. The sorted rows are persisted so
-    that counting and numbering see the same partitions.
+    task ever sees more than its own range. The sorted rows are checkpointed
+    to the shared checkpoint folder, so counting and numbering read the same
+    partitions, and a lost executor does not change them.
     """
-    ranged = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumns(
         {
             "_pid": F.spark_partition_id(),
             "_idx": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
         }
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     sizes = dict(tagged.groupBy("_pid").count().collect())
     offsets, running = [], 0
     for pid in range(num_partitions):

@@ -38,3 +38,20 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_fixed_small_tables_are_broadcast(spark, sf001):
     plan = plan_of(reports.rollup_reconciliation_job(spark, sf001))
     assert "BroadcastExchange" in plan
+
+
+def test_clustered_read_skips_other_months(spark, sf001):
+    from panelspark.plans.cleaning import clean_cases_job
+    from panelspark.plans.warehouse import clustered_write, read_clustered
+    from panelspark.session import new_work_dir
+
+    path = new_work_dir(spark, "test_clustered")
+    cases = clean_cases_job(spark, sf001)
+    clustered_write(cases, path)
+    df = read_clustered(spark, path, cases.schema, code="CA", start="2022-01-10", end="2022-02-20")
+    plan = plan_of(df)
+    assert "PartitionFilters: [isnotnull(report_month" in plan
+    assert "EqualTo(state_code,CA)" in plan
+    months = {r.report_month for r in df.select("report_month").distinct().collect()}
+    assert months == {"2022-01", "2022-02"}
+    assert df.count() == cases.where("state_code = 'CA' and report_date between '2022-01-10' and '2022-02-20'").count()
