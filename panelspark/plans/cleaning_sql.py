@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning plans.
+"""The rules of the cleaning plans.
 
 Each constant is a complete query over the landed tables, registered as
 views under their own names. The SQL states the rules in the most direct

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the checks, profiles and monitoring queries."""
+"""The rules of the checks, profiles and monitoring queries."""
 
 from panelspark.plans.cleaning_sql import (
     CLEAN_CASES_CTE,

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the report queries.
+"""The rules of the report queries.
 
 Each constant is a complete query over the landed tables; the cleaned
-tables come from the cleaning plans' reference CTEs.
+tables come from the cleaning rules written as CTEs.
 """
 
 from panelspark.plans.cleaning_sql import (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the single-step jobs."""
+"""The rules of the single-step jobs."""
 
 from panelspark.plans.cleaning_sql import (
     CLEAN_CASES_CTE,

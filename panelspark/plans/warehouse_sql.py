@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse and incremental jobs."""
+"""The rules of the warehouse and incremental jobs."""
 
 from panelspark.plans.cleaning_sql import (
     CLEAN_CASES_CTE,

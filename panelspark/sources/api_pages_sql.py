@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the paged API source queries."""
+"""The rules of the paged API source queries."""
 
 _RAW = [
     "submission_date", "state", "tot_cases", "new_case", "tot_death", "new_death",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for serving and exporting the cases feed."""
+"""The rules of serving and exporting the cases feed."""
 
 SOURCE_SELECT_ORDER_SQL = """
 SELECT row_number() OVER (ORDER BY submission_date DESC NULLS LAST, state ASC NULLS LAST, src_seq) - 1

@@ -142,7 +142,11 @@ def stream_case_ingest(
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bad = row_failures(batch, domain).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            bad = (
+                row_failures(batch, domain)
+                .dropDuplicates(["src_seq", "reason"])
+                .withColumn("batch", F.lit(batch_id).cast("bigint"))
+            )
             version = new_version_id()
             staged = [store.stage(STREAM_QUARANTINE, bad, version)]
             store.commit(version, staged)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs.
+"""The rules of the final results of the streaming jobs.
 
 A stream that has consumed the whole landed table must end where the batch
 computation over that table ends.

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL."""
+"""Every job whose rules are also written as SQL returns the same rows as that SQL."""
 
 from __future__ import annotations
 

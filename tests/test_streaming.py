@@ -54,3 +54,25 @@ def test_latest_by_location_keeps_the_newest_delivery(spark):
     stream = ingest.feed_stream(spark, f"{work}/landing/*", spark.createDataFrame([], SCHEMA).schema, files_per_batch=1)
     out = ingest.stream_latest_by_location(spark, stream, domain, f"{work}/store", f"{work}/checkpoint").collect()
     assert [(r.state_code, r.src_seq, r.report_date, r.new_cases) for r in out] == [("AA", 3, d1, None)]
+
+
+def test_stream_ingest_quarantines_failing_rows(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from panelspark.plans.quality import quarantine_bad_rows
+    from panelspark.sources.table_store import TableStore
+    from panelspark.sources.tables import locations, read_table
+
+    data = os.path.join(data_root, "odd")
+    feed = read_table(spark, data, CASES.table)
+    domain = locations(spark, data)
+    work = new_work_dir(spark, "test_stream_quarantine")
+    feed.where("load_run <= 400").coalesce(1).write.parquet(f"{work}/landing/a")
+    feed.where("load_run > 400").coalesce(1).write.parquet(f"{work}/landing/b")
+    stream = ingest.feed_stream(spark, f"{work}/landing/*", feed.schema, files_per_batch=1)
+    ingest.stream_case_ingest(spark, stream, domain, f"{work}/store", f"{work}/checkpoint")
+    got = TableStore(spark, f"{work}/store").read(ingest.STREAM_QUARANTINE).select("src_seq", "reason")
+    want = quarantine_bad_rows(feed, domain).where(F.col("reason") != "superseded").select("src_seq", "reason")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
