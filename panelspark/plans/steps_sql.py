@@ -155,6 +155,15 @@ SELECT '{feed}' AS feed, count(*) AS rows_read,
 FROM {table}"""
 
 
+def row_audit_over(cases: str, vax_state: str, vax_national: str) -> str:
+    """Row accounting of cleaning three feed relations (table names or subqueries)."""
+    return " UNION ALL ".join([
+        _audit("cases", cases, "submission_date", "state"),
+        _audit("vax_state", vax_state, "date", "location"),
+        _audit("vax_national", vax_national, "date", None),
+    ])
+
+
 ROW_AUDIT_SQL = with_ctes(LOCATIONS_CTE, select=" UNION ALL ".join([
     _audit("cases", "case_reports", "submission_date", "state"),
     _audit("vax_state", "vax_state_reports", "date", "location"),

@@ -1,5 +1,7 @@
 """The rules of the warehouse and incremental jobs."""
 
+from panelspark.plans.steps_sql import row_audit_over
+from panelspark.sources.api_pages_sql import EXTRACT_FEEDS_SQL
 from panelspark.plans.cleaning_sql import (
     CLEAN_CASES_CTE,
     CLEAN_CASES_SQL,
@@ -21,3 +23,14 @@ UNION ALL SELECT 'fact_vax_national', count(*) FROM clean_vax_national""")
 
 # Applying every landing run in order ends in the cleaned cases of the whole table.
 INCREMENTAL_FETCH_UPSERT_SQL = CLEAN_CASES_SQL
+
+# The end-to-end run reports the row accounting of cleaning the extracted feeds.
+_BUNDLE = "(" + EXTRACT_FEEDS_SQL + ")"
+RUN_ETL_SQL = with_ctes(
+    LOCATIONS_CTE,
+    select=row_audit_over(
+        f"(SELECT * FROM {_BUNDLE} b WHERE feed = 'cases')",
+        f"(SELECT * FROM {_BUNDLE} b WHERE feed = 'vax_state')",
+        f"(SELECT * FROM {_BUNDLE} b WHERE feed = 'vax_national')",
+    ),
+)

@@ -16,7 +16,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
 def spark():
     from panelspark.session import build_session
 
-    extra = {"spark.driver.memory": "8g"}
+    extra = {}
     from pyspark import SparkConf
 
     if not SparkConf().get("spark.checkpoint.dir", None):
