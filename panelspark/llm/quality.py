@@ -187,7 +187,9 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     left = F.when(F.col("cleaned") == t, F.col("n_words")).otherwise(F.size(words(F.col("cleaned"))))
     judged = counted.select("*", failed.alias("base_failed"), left.cast("long").alias("kept_words")).drop("text")
     kept = ~F.col("base_failed") & (F.col("kept_words") >= MIN_KEPT_SHARE * F.col("n_words"))
-    verdict = judged.select("*", kept.alias("kept"))
+    # A filter on the verdict must stay above these steps: pushed below them, it would hold all
+    # their expressions many times over. Spark moves no filter past a row number.
+    verdict = judged.select("*", (kept & (F.monotonically_increasing_id() >= 0)).alias("kept"))
     return verdict.select("doc.*", F.struct(*verdict.columns[1:]).alias(name))
 
 
