@@ -38,7 +38,7 @@ NO_PAIR = np.iinfo(np.int64).max
 
 # Python also splits at these four, which the vocabulary counts as part of a word.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
-SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Texts of these characters only are normal already, but for upper case.
 BEYOND_LATIN = re.compile("[^\x00-\u012f\u0131-\u017f]")
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
