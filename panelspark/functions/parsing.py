@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO calendar day, optionally followed by "T" and a valid time of day.
+# An ISO calendar day, optionally followed by "T" and a valid time of day. Patterns end in \z,
+# as $ would also match before a last line break.
 ISO_DAY_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
+    r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 )
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent. Rejects "NaN", "1d", "2f", "1,234" and empty text.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,7 +50,7 @@ def is_decimal_text(c: Column | str) -> Column:
 def parse_measure(c: Column | str) -> Column:
     """Text → DOUBLE when it is a decimal number after trimming, else NULL."""
     t = strip_blanks(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def null_if_negative(c: Column | str) -> Column:

@@ -248,13 +248,10 @@ def incremental_fetch_upsert(
 
 
 def incremental_fetch_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill ``case_reports`` up to its last two landing runs in one commit,
-    then apply each of those two runs as its own commit."""
+    """Apply ``case_reports`` one landing run at a time, each as its own commit."""
     return incremental_fetch_upsert(
         spark,
         read_table(spark, data_dir, CASES.table),
         locations(spark, data_dir),
         new_work_dir(spark, "incremental_cases"),
-        runs_per_commit=1_000_000,
-        single_last=2,
     )

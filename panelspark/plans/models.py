@@ -1,9 +1,8 @@
 """Simple per-location models over the cleaned series.
 
 * ``case_forecast``: a linear trend fitted to each location's 7-day mean of
-  new cases over its last 28 report days, carried 14 days ahead and floored
-  at zero. The fit is two grouped aggregates (``regr_slope`` and
-  ``regr_intercept``), so it runs map-side combined at any scale.
+  new cases, where older days weigh less, carried 14 days ahead and floored
+  at zero. The fit needs grouped sums only, which combine map-side.
 * ``vax_uptake_curve``: a logistic curve of percent fully vaccinated,
   p(t) = K / (1 + exp(-r (t - t0))), fitted per location. K is searched on
   a grid; for each K the logit transform makes the fit linear. One location's
@@ -23,32 +22,39 @@ from pyspark.sql import functions as F
 from panelspark.plans.reports import CleanTables
 
 FORECAST_DAYS = 14
-TREND_DAYS = 28
+HALF_LIFE_DAYS = 10
 
 
-def case_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, trend_days: int = TREND_DAYS) -> DataFrame:
-    """Next ``horizon`` days of new cases per location from its recent trend.
+def case_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, half_life: int = HALF_LIFE_DAYS) -> DataFrame:
+    """Next ``horizon`` days of new cases per location from the trend of its whole history.
 
-    Columns: state_code, last_report_date, forecast_date, horizon_day,
-    forecast_new_cases, trend_per_day, points.
+    The trend is a weighted least-squares line; a report day's weight halves with every
+    ``half_life`` days of age. Columns: state_code, last_report_date, forecast_date,
+    horizon_day, forecast_new_cases, trend_per_day, points.
     """
     latest = F.max("report_date").over(Window.partitionBy("state_code"))
-    recent = (
+    history = (
         cases.where(F.col("new_cases_7d_avg").isNotNull())
         .withColumn("_last", latest)
-        .where(F.col("report_date") > F.date_sub("_last", trend_days))
         .withColumn("_t", F.datediff("report_date", "_last").cast("double"))
+        .withColumn("_w", F.pow(F.lit(2.0), F.col("_t") / half_life))
     )
-    fit = recent.groupBy("state_code").agg(
+    w, t, y = F.col("_w"), F.col("_t"), F.col("new_cases_7d_avg")
+    sums = history.groupBy("state_code").agg(
         F.max("_last").alias("last_report_date"),
         F.count(F.lit(1)).alias("points"),
-        F.regr_slope("new_cases_7d_avg", "_t").alias("_slope"),
-        F.regr_intercept("new_cases_7d_avg", "_t").alias("_intercept"),
-        F.avg("new_cases_7d_avg").alias("_mean"),
+        F.sum(w).alias("_sw"),
+        F.sum(w * t).alias("_swt"),
+        F.sum(w * y).alias("_swy"),
+        F.sum(w * t * t).alias("_swtt"),
+        F.sum(w * t * y).alias("_swty"),
     )
     # one point (or no spread in time) gives a flat forecast at the mean
-    slope = F.coalesce(F.col("_slope"), F.lit(0.0))
-    level = F.coalesce(F.col("_intercept"), F.col("_mean"))
+    spread = F.col("_sw") * F.col("_swtt") - F.col("_swt") * F.col("_swt")
+    fitted = (F.col("_sw") * F.col("_swty") - F.col("_swt") * F.col("_swy")) / spread
+    fit = sums.withColumn("_slope", F.when((F.col("points") > 1) & (spread > 0), fitted).otherwise(0.0))
+    slope = F.col("_slope")
+    level = (F.col("_swy") - slope * F.col("_swt")) / F.col("_sw")
     days = fit.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     value = level + slope * F.col("horizon_day").cast("double")
     return days.select(

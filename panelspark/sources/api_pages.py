@@ -39,6 +39,10 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     elems = F.from_json(F.col("body"), "array<string>")
     parsed = pages.withColumn("_elems", elems)
     keys = F.transform(F.col("_elems"), lambda e: F.json_object_keys(e))
+    # from_json is lenient about text after the array, quotes and texts that hold an object. As the
+    # value of a key, only a well-formed body parses, and its schema shows what the array holds.
+    kind = F.schema_of_variant(F.try_parse_json(F.concat(F.lit('{"a":'), F.col("body"), F.lit("}"))))
+    strict = F.coalesce(kind.startswith("OBJECT<a: ARRAY<OBJECT") | (kind == "OBJECT<a: ARRAY<VOID>>"), F.lit(False))
     ok = F.col("http_status") == 200
     return parsed.withColumns(
         {
@@ -48,7 +52,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
         }
     ).withColumns(
         {
-            "valid": ok & F.col("is_array") & F.col("all_objects"),
+            "valid": ok & F.col("is_array") & F.col("all_objects") & strict,
         }
     ).withColumn("short", F.col("valid") & (F.size("_elems") < F.col("page_limit")))
 

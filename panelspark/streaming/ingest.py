@@ -52,12 +52,10 @@ log = logging.getLogger("panelspark")
 
 
 def feed_stream(
-    spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A streaming DataFrame over the Parquet files landing in ``folder``."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -444,7 +442,8 @@ def stream_watermarked_daily_cases(
 
 def _table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     schema = read_table(spark, data_dir, table).schema
-    return feed_stream(spark, data_dir, schema, file_glob=f"{table}.parquet")
+    # The pattern finds a table kept as one file as well as one kept as a folder of files.
+    return feed_stream(spark, f"{data_dir.rstrip('/')}/{table}.parquet*", schema)
 
 
 def stream_case_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from panelspark.plans import (
     cleaning,
     cleaning_sql,
     dashboard,
-    incremental,
     quality,
     quality_sql,
     reports,
@@ -65,7 +64,6 @@ WRITERS = {
     "clustered_write": (warehouse.clustered_write_job, warehouse_sql.CLUSTERED_WRITE_SQL),
     "load_star_schema": (warehouse.load_star_schema_job, warehouse_sql.LOAD_STAR_SCHEMA_SQL),
     "run_etl": (warehouse.run_etl_job, warehouse_sql.RUN_ETL_SQL),
-    "incremental_fetch_upsert": (incremental.incremental_fetch_upsert_job, warehouse_sql.INCREMENTAL_FETCH_UPSERT_SQL),
     "stream_case_ingest": (ingest.stream_case_ingest_job, ingest_sql.STREAM_CASE_INGEST_SQL),
     "stream_arrivals_per_hour": (ingest.stream_arrivals_per_hour_job, ingest_sql.STREAM_ARRIVALS_PER_HOUR_SQL),
     "stream_latest_by_location": (ingest.stream_latest_by_location_job, ingest_sql.STREAM_LATEST_BY_LOCATION_SQL),

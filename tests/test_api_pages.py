@@ -109,3 +109,22 @@ def test_landing_is_exactly_once_across_stops(spark, pages):
     assert first <= len(expected)
     assert sorted(tuple(r) for r in final.collect()) == expected
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_only_a_json_array_of_objects_is_a_valid_page(spark):
+    # made-up response bodies, most of them malformed on purpose
+    bodies = {
+        '[{"state": "A"}]': True,
+        "[]": True,
+        '[{"state": "A"}, {"date": "B"}]': True,
+        '[{"state": "A"}] junk': False,
+        '[{"state": "A"}][{"state": "B"}]': False,
+        "[{'state':'A'}]": False,
+        '["{}"]': False,
+        "[null]": False,
+        '{"state": "A"}': False,
+    }
+    rows = [(i, 0, 200, 250, body) for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "attempt_id long, page_offset long, http_status int, page_limit int, body string")
+    valid = {r.body: r.valid for r in api_pages.classify_pages(pages).collect()}
+    assert valid == bodies

@@ -84,3 +84,11 @@ def test_calendar_helpers(spark):
     # in New York it is still 2021-01-02 21:00; the UTC helpers ignore the session zone
     assert row[2] == dt.date(2021, 1, 2)
     assert row[0] == dt.date(2021, 1, 3)
+
+
+def test_text_after_a_value_gives_null_and_never_raises(spark):
+    # made-up feed values that end in line breaks of several kinds
+    rows = [("12\u0085", "2021-01-02\n"), ("12\u2028", "2021-01-02\r\n"), ("12", "2021-01-02")]
+    df = spark.createDataFrame(rows, "measure string, day string")
+    out = [tuple(r) for r in df.select(parse_measure("measure"), parse_iso_day("day").cast("string")).collect()]
+    assert out == [(None, None), (None, None), (12.0, "2021-01-02")]

@@ -106,6 +106,12 @@ def test_incremental_resumes_after_stop(spark, feed, domain, expected_cases):
     assert_same_rows(spark_rows(final), expected_cases, "after resume")
 
 
+def test_single_run_commits_equal_one_cleaning(spark, feed, domain):
+    early = feed.where(F.col("load_run") <= 4)
+    facts = incremental.incremental_fetch_upsert(spark, early, domain, new_work_dir(spark, "test_single_runs"))
+    assert_same_rows(spark_rows(facts), spark_rows(cleaning.clean_cases(early, domain)), "four commits")
+
+
 def test_stream_in_many_batches_equals_batch(spark, feed, domain, expected_cases):
     """Landed rows arrive as several files; late rows still re-derive later days."""
     work = new_work_dir(spark, "test_stream")

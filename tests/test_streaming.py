@@ -76,3 +76,19 @@ def test_stream_ingest_quarantines_failing_rows(spark, data_root):
     got = TableStore(spark, f"{work}/store").read(ingest.STREAM_QUARANTINE).select("src_seq", "reason")
     want = quarantine_bad_rows(feed, domain).where(F.col("reason") != "superseded").select("src_seq", "reason")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_table_of_many_files_streams_like_one_file(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.001/case_reports.parquet")
+    folder = new_work_dir(spark, "test_folder_table")
+    table.repartition(3).write.parquet(f"{folder}/case_reports.parquet")
+    counts = []
+    for data_dir in (f"{data_root}/sf0.001", folder):
+        counts.append(0)
+
+        def count(batch, _):
+            counts[-1] += batch.count()
+
+        stream = ingest._table_stream(spark, data_dir, "case_reports")
+        ingest.run_to_end(stream, count, new_work_dir(spark, "test_folder_checkpoint"))
+    assert counts == [table.count()] * 2
