@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.llm import bpe, fixity, lengths, licenses, linededup, mixing, neardup, quality, topk, toxicity
+from panelspark.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, class string, size int"
@@ -215,3 +216,24 @@ def test_audit_finds_exactly_the_damage(spark):
 
 def test_vocabulary_folder_is_named_by_the_environment():
     assert bpe.default_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_components_of_chains_rings_and_repeated_links(spark):
+    edges = [(i, i + 1) for i in range(20)] + [(30, 31), (31, 32), (32, 30), (30, 31), (40, 40)]
+    found = connected_components(spark.createDataFrame(edges, "u long, v long")).collect()
+    expected = [(i, 0) for i in range(21)] + [(i, 30) for i in (30, 31, 32)]
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_near_copies_are_found_among_unlike_texts_that_share_a_passage(spark):
+    draw = random.Random(3)
+    passage = [f"shared{i}" for i in range(60)]  # made-up words
+    rows = []
+    for i in range(0, 80, 2):
+        own = [f"w{draw.randrange(10**6)}" for _ in range(120)]
+        changed = [*own[:50], "other", *own[51:]]
+        rows += [(i, " ".join(own + passage)), (i + 1, " ".join(changed + passage))]
+    classes = neardup.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {row["doc_id"]: row["class"] for row in classes}
+    assert all(found[i] == found[i + 1] for i in range(0, 80, 2))
+    assert len(set(found.values())) == 40
