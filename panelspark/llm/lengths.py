@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.bpe import count_tokens, default_vocabulary
-from panelspark.llm.text import read_table
+from panelspark.llm.text import read_table, stored
 
 # Lengths summed in one task. A text has fewer than 2^31 tokens, so there are at most 2^15
 # blocks of as many lengths, and no window sees more rows than that, whatever the corpus.
@@ -100,4 +100,6 @@ def length_quantiles(summed: DataFrame, shares: list[float]) -> DataFrame:
 
 def corpus_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram with suffix sums over the table ``documents``."""
-    return with_suffix_sums(length_histogram(read_table(spark, data_dir, "documents"), default_vocabulary()))
+    histogram = length_histogram(read_table(spark, data_dir, "documents"), default_vocabulary())
+    # The sums read the histogram twice; written once, the texts are encoded once.
+    return with_suffix_sums(stored(histogram, "lengths"))
