@@ -237,3 +237,34 @@ def test_near_copies_are_found_among_unlike_texts_that_share_a_passage(spark):
     found = {row["doc_id"]: row["class"] for row in classes}
     assert all(found[i] == found[i + 1] for i in range(0, 80, 2))
     assert len(set(found.values())) == 40
+
+
+def test_near_copies_are_found_among_texts_that_fill_the_same_template(spark):
+    draw = random.Random(3)
+    template = [f"shared{i}" for i in range(237)]  # made-up words, 79% of each text
+    rows = []
+    for i in range(0, 600, 2):
+        own = [f"w{draw.randrange(10**7)}" for _ in range(63)]
+        text = own[:31] + template + own[31:]
+        changed = list(text)
+        for at in draw.sample(range(300), 12):
+            changed[at] = f"x{draw.randrange(10**7)}"
+        rows += [(i, " ".join(text)), (i + 1, " ".join(changed))]
+    classes = neardup.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {row["doc_id"]: row["class"] for row in classes}
+    assert all(found[i] == found[i + 1] for i in range(0, 600, 2))
+    assert len(set(found.values())) == 300
+
+
+def test_near_copies_are_found_close_to_the_least_similarity(spark):
+    draw = random.Random(4)
+    rows = []
+    for i in range(0, 600, 2):
+        text = [f"w{draw.randrange(10**7)}" for _ in range(300)]  # made-up words
+        changed = list(text)
+        for at in draw.sample(range(300), 45):
+            changed[at] = f"x{draw.randrange(10**7)}"
+        rows += [(i, " ".join(text)), (i + 1, " ".join(changed))]
+    classes = neardup.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {row["doc_id"]: row["class"] for row in classes}
+    assert all(found[i] == found[i + 1] for i in range(0, 600, 2))
