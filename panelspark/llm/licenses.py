@@ -3,7 +3,9 @@
 A notice is looked for around those of its words that no sufficient match can do without. The
 stretch there is aligned with the notice: words that occur once in both are anchors, the
 longest run of anchors in the same order is kept, and the gaps between them are aligned in
-the same way. The share of the notice's words that are aligned is its coverage.
+the same way. The share of the notice's words that are aligned is its coverage. The words that
+name the license or its version must all be there, with no other word between them: one word
+tells neighbouring licenses apart.
 
 Defined results: NULL and empty texts hold no notice; letter case and punctuation do not
 count; each occurrence of a notice in a text is a result of its own; repeated rows are each
@@ -16,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,38 +29,40 @@ from panelspark.llm.text import read_table
 MIN_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+")
 
-# Notices as licenses ask authors to write them, and the usual one-line statements.
+# Notices as licenses ask authors to write them, and the usual one-line statements. Braces hold the
+# words that name the license or its version.
 NOTICES = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
         "of the Software",
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "Released under the {MIT License}.",
+        "Licensed under the {MIT License}.",
     ),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+        "Licensed under the {Apache} License, Version {2.0} (the License); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at",
-        "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the {Apache} License, Version {2.0}.",
     ),
     "GPL-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU "
+        "General Public License} as published by the Free Software Foundation, either {version 3} of the License, "
         "or (at your option) any later version.",
-        "This work is licensed under the GNU General Public License, version 3.",
+        "This work is licensed under the {GNU General Public License, version 3}.",
+        "This work is licensed under the {GNU General Public License v3}.",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
     "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Licensed under {CC BY-NC 4.0}.",
+        "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License.",
     ),
     "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Licensed under {CC BY 4.0}.",
+        "This work is licensed under a {Creative Commons Attribution 4.0} International License.",
     ),
 }
 
@@ -109,11 +114,20 @@ class Notice:
     def __init__(self, license_id: str, text: str, min_coverage: float) -> None:
         self.license_id = license_id
         self.words = WORD.findall(text.lower())
+        ends = [len(WORD.findall(part)) for part in accumulate(re.split(r"[{}]", text), "{} {}".format)]
+        self.names = list(zip(ends[::2], ends[1::2], strict=False))
         self.least = -int(-min_coverage * len(self.words) // 1)
         # A match may miss this many words; one more than that can't all be missing. Long words are rare.
         longest = sorted(range(len(self.words)), key=lambda i: (-len(self.words[i]), i))
         self.clues = {self.words[i]: i for i in reversed(longest[: len(self.words) - self.least + 1])}
 
+    def is_named(self, aligned: dict[int, int]) -> bool:
+        """Whether all naming words are aligned (notice to text), each group without a gap."""
+        return all(
+            begin in aligned and all(aligned.get(j) == aligned[begin] + j - begin for j in range(begin, end))
+            for begin, end in self.names
+        )
+
     def find(self, text: list[str], hits: list[int]) -> Iterator[tuple[float, int, int]]:
         """Coverage, first and last word of each occurrence around the clue words at ``hits``."""
         done = -1
@@ -124,10 +138,10 @@ class Notice:
             begin = max(done + 1, hit - len(self.words) - slack)
             aligned = patience_align(text[begin : hit + len(self.words) + slack], self.words)
             # Words far from the rest are chance matches; an occurrence has about the notice's length.
-            near = [i for i, _ in aligned if abs(begin + i - hit) <= len(self.words) + slack]
-            if len(near) >= self.least:
-                done = begin + near[-1]
-                yield len(near) / len(self.words), begin + near[0], done
+            near = {j: i for i, j in aligned if abs(begin + i - hit) <= len(self.words) + slack}
+            if len(near) >= self.least and self.is_named(near):
+                done = begin + max(near.values())
+                yield len(near) / len(self.words), begin + min(near.values()), done
 
 
 def scan(text: str, notices: list[Notice], clues: set[str]) -> list[dict]:

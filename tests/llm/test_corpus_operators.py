@@ -268,3 +268,20 @@ def test_near_copies_are_found_close_to_the_least_similarity(spark):
     classes = neardup.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     found = {row["doc_id"]: row["class"] for row in classes}
     assert all(found[i] == found[i + 1] for i in range(0, 600, 2))
+
+
+def test_statements_of_neighbouring_licenses_are_told_apart():
+    known = [licenses.Notice(name, text, 0.8) for name, texts in licenses.NOTICES.items() for text in texts]
+    clues = {clue for notice in known for clue in notice.clues}
+    for texts in licenses.NOTICES.values():
+        for text in texts:
+            assert [r["coverage"] for r in licenses.scan(f"Some words. {text} More words.", known, clues)] == [1.0]
+    for other in (
+        "Released under the BSD License.",
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Licensed under the Apache License, Version 1.1.",
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ):
+        assert licenses.scan(f"Some words. {other} More words.", known, clues) == []
