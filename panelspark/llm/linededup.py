@@ -1,8 +1,10 @@
 """Removal of repeated passages, found as overlapping windows of three consecutive lines.
 
-Every run of three lines with words is hashed. A window that occurs more than once anywhere
-in the corpus keeps its first occurrence, by document id, then text, then position; the lines
-of all later ones are removed, where overlapping windows merge into one removed stretch.
+Lines are split further at sentence ends, so that passages within a long line are found too; a
+line stands below for such a part. Every run of three lines with words is hashed. A window that
+occurs more than once anywhere in the corpus keeps its first occurrence, by document id, then
+text, then position; the lines of all later ones are removed, where overlapping windows merge
+into one removed stretch.
 
 Defined results: a document with fewer than three lines of words has no window and stays as
 it is; so does a NULL text. Rows that repeat both id and text count as one document and come
@@ -19,6 +21,13 @@ from pyspark.sql import functions as F
 from panelspark.llm.text import has_word, let, read_table, spare_name, text_key, whole
 
 WINDOW_LINES = 3
+# Behind a line break, or behind a sentence end with its closing mark and space.
+LINE_START = r"""(?<=\n)|(?<=[.!?…]["'”’)\]]? )|(?<=[。！？])(?!\n)"""
+
+
+def _lines(text: Column) -> Column:
+    """The lines of a text, each with the line break or space that ends it."""
+    return F.split(whole(text), LINE_START)
 
 
 def _windows(text: Column) -> Column:
@@ -39,7 +48,7 @@ def _windows(text: Column) -> Column:
         return F.filter(F.transform(lines, window), lambda w: w["end"].isNotNull())
 
     numbered = F.transform(
-        F.split(whole(text), "\n"), lambda x, i: F.struct(F.rtrim(x).alias("line"), i.alias("at"))
+        _lines(text), lambda x, i: F.struct(F.rtrim(x, F.lit(" \n")).alias("line"), i.alias("at"))
     )
     return let(F.filter(numbered, lambda x: has_word(x["line"])), hashed)
 
@@ -88,10 +97,13 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     def without(lines: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-        return F.array_join(F.transform(left, lambda i: lines[i]), "\n")
+        rest = F.array_join(F.transform(left, lambda i: lines[i]), "")
+        # Where the end of the text is gone, nothing follows the last break or space.
+        cut = F.array_contains("gone", F.size(lines) - 1)
+        return F.when(cut, F.regexp_replace(rest, r"[ \n]\z", "")).otherwise(rest)
 
     old = F.col("doc")[text]
-    new = F.when(F.col("gone").isNull(), old).otherwise(let(F.split(whole(old), "\n"), without))
+    new = F.when(F.col("gone").isNull(), old).otherwise(let(_lines(old), without))
     return joined.select(
         *[new.alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns],
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias(spare_name(docs, "removed_lines")),

@@ -285,3 +285,11 @@ def test_statements_of_neighbouring_licenses_are_told_apart():
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ):
         assert licenses.scan(f"Some words. {other} More words.", known, clues) == []
+
+
+def test_repeated_passages_within_a_line_are_removed(spark):
+    passage = "The first made-up sentence. Is this the second? Here the third one ends."
+    rows = [(1, passage), (2, passage), (3, f"Own start. {passage} Own end.\nLast line"), (4, f"Own start. {passage}")]
+    found = linededup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r.doc_id: (r.text, r.removed_lines) for r in found}
+    assert texts == {1: (passage, 0), 2: ("", 3), 3: ("Own start. Own end.\nLast line", 3), 4: ("", 4)}
