@@ -3,7 +3,7 @@
 Merges are found with a segment tree over the ranks of adjacent pairs: its root yields the
 leftmost pair of the lowest rank, a merge changes three leaves and their ancestors, and a
 word is done when no mergeable pair is left. Many words take each step together as rows of
-numpy arrays. Every worker remembers the words it has met, up to a fixed number.
+numpy arrays. Every worker remembers the words it has met, within a bound of memory.
 
 The vocabulary's own normalizer and splitting rules come from its file and are applied by the
 ``tokenizers`` library; merging and decoding are done here. Supported are byte-level BPE
@@ -20,7 +20,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.text import read_table
+from panelspark.llm.wordcodes import WordCodes, code_texts, in_parts, plain_texts, with_digests
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_WORDS = 400_000
-CHARS_AT_ONCE = 8_000_000
 PLACES_AT_ONCE = 100_000  # merged together; the tree over them stays in the processor's cache
 NO_PAIR = np.iinfo(np.int64).max
 
@@ -124,7 +122,7 @@ def merge_words(ids: np.ndarray, table: MergeTable) -> np.ndarray:
 
 
 class Vocabulary:
-    """A vocabulary file, ready to encode batches of texts, and the words met so far."""
+    """A vocabulary file, ready to encode and decode batches of texts."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Regex, Tokenizer
@@ -145,14 +143,7 @@ class Vocabulary:
         # Ids of single bytes, inside a word and as its end.
         self.inner = np.array([model["vocab"][c] for c in byte_characters()], dtype=np.int64)
         self.last = np.array([model["vocab"][c + self.end] for c in byte_characters()], dtype=np.int64)
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop the remembered words; their tokens lie in ``ids`` from ``starts[i]`` on."""
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, dtype=np.int32)
-        self.starts = np.zeros(0, dtype=np.int64)
-        self.sizes = np.zeros(0, dtype=np.int64)
+        self.words = WordCodes(self.learn, self.special)
 
     def pieces(self, word: str) -> list[str]:
         """The parts of a word that are merged separately."""
@@ -161,8 +152,8 @@ class Vocabulary:
             return ASCII_PIECES.findall(word)
         return [piece for piece, _ in self.splitter.pre_tokenize_str(word)]
 
-    def learn(self, new: list[str]) -> None:
-        """Encode words not met before and remember them."""
+    def learn(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words, and the number of ids of each."""
         pieces, owner = [], []
         for i, word in enumerate(new):
             if word.isalpha() and (word.isascii() or not BEYOND_LATIN.search(word)):
@@ -190,12 +181,7 @@ class Vocabulary:
                 merged[at[real]] = block[real]
         left = merged >= 0
         counts = np.bincount(np.repeat(np.array(owner, dtype=np.int64), lengths)[left], minlength=len(new))
-        starts = len(self.ids) + np.cumsum(counts) - counts
-        first = len(self.starts)
-        self.known.update(zip(new, range(first, first + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, merged[left].astype(np.int32)])
-        self.starts = np.concatenate([self.starts, starts])
-        self.sizes = np.concatenate([self.sizes, counts])
+        return merged[left], counts
 
     def split(self, text: str) -> list[str]:
         """The text at white space, where special tokens stand alone; lower case if that is safe."""
@@ -210,24 +196,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids one after the other, and the number of tokens of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
-        if not self.known:
-            self.known.update(zip(self.special, range(len(self.special)), strict=True))
-            self.ids = np.array(list(self.special.values()), dtype=np.int32)
-            self.starts, self.sizes = np.arange(len(self.special)), np.ones(len(self.special), dtype=np.int64)
-        split = [self.split(t) for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        if new:
-            self.learn(list(new))
-        n_words = np.fromiter(map(len, split), np.int64, len(split))
-        every_word = chain.from_iterable(split)
-        index = np.fromiter(map(self.known.__getitem__, every_word), np.int64, int(n_words.sum()))
-        sizes = self.sizes[index]
-        ends = np.cumsum(sizes)
-        source = np.repeat(self.starts[index] - (ends - sizes), sizes) + np.arange(int(sizes.sum()))
-        word_ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_words)])]
-        return self.ids[source], np.diff(word_ends)
+        return self.words.encode([self.split(t) for t in texts])
 
     def decode(self, tokens: pa.ListArray) -> pa.Array:
         """The names of each row's tokens, joined by spaces as the ``tokenizers`` library does."""
@@ -244,25 +213,13 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _in_parts(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts (NULL: empty) in lists of bounded total length, so long texts do not pile up."""
-    part, chars = [], 0
-    for text in texts:
-        part.append(text.as_py() or "")
-        chars += len(part[-1])
-        if chars > CHARS_AT_ONCE:
-            yield part
-            part, chars = [], 0
-    yield part
-
-
 def encode_text(text: Column, path: str) -> Column:
     """The token ids of each text as an array of integers."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            encoded = [vocabulary(path).encode(part) for part in _in_parts(texts)]
+            encoded = [vocabulary(path).encode(plain_texts(part)) for part in in_parts(texts)]
             ends = np.concatenate([[0], np.cumsum(np.concatenate([sizes for _, sizes in encoded]))])
             ids = np.concatenate([ids for ids, _ in encoded])
             yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
@@ -276,37 +233,14 @@ def count_tokens(text: Column, path: str) -> Column:
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(np.concatenate([vocabulary(path).encode(part)[1] for part in _in_parts(texts)]))
+            yield pa.array(np.concatenate([vocabulary(path).encode(plain_texts(part))[1] for part in in_parts(texts)]))
 
     return count(text)
 
 
-def decode_tokens(tokens: Column, path: str) -> Column:
-    """The text that an array of token ids stands for; empty for NULL."""
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for tokens in batches:
-            yield vocabulary(path).decode(tokens)
-
-    return decode(tokens)
-
-
 def tokenize(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: id, ``ids`` (token ids) and ``decoded`` (the text they stand for)."""
-    encoded = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), encode_text(F.col(f"`{text}`"), path).alias("ids"))
-    return encoded.select("doc_id", "ids", decode_tokens(F.col("ids"), path).alias("decoded"))
-
-
-def with_digests(tokenized: DataFrame) -> DataFrame:
-    """Per document the number of tokens and SHA-256 digests of the ids and of the decoded text."""
-    written = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return tokenized.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    """Per document: ``doc_id``, ``ids`` (token ids) and ``decoded`` (the text they stand for)."""
+    return code_texts(docs, lambda: vocabulary(path), doc_id, text)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
