@@ -79,7 +79,7 @@ class Encoder(Protocol):
         """The text that each list of token ids stands for."""
 
 
-def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+def in_parts(texts: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[pa.Array]:
     """Consecutive slices of the texts of bounded total size; a longer text makes up its own.
 
     There is always at least one slice.
@@ -91,7 +91,7 @@ def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts
     while begin < len(texts):
         before = ends[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+        end = max(begin + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield texts.slice(begin, end - begin)
         begin = end
 
