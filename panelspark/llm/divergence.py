@@ -35,7 +35,6 @@ TOP_TERMS = 50
 SMOOTHING = 5  # added to every count
 SCALE = 1_000_000_000  # a frequency of 1
 BYTES_AT_ONCE = 16_000_000
-BROADCAST_BYTES = 32_000_000
 
 
 def _chunk_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,43 +74,32 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
 
 
 def chunk_occurrences(docs: DataFrame, min_docs: int) -> DataFrame:
-    """How often chunks occur in each source: ``chunk``, ``lang``, ``source``, ``n``, to be summed.
+    """How often chunks occur in each source: ``lang``, ``source``, ``chunk``, ``n``, to be summed.
 
-    ``docs`` also lists documents and counts, but for chunks in ``min_docs`` documents of the language.
+    ``docs`` lists the documents, but is NULL for chunks in ``min_docs`` documents of the language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             chunks, chunk, doc, counts = _chunk_counts(batch.column("text"))
             langs, sources = batch.column("lang").dictionary_encode(), batch.column("source").dictionary_encode()
-            group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-            keys = chunk * (len(langs.dictionary) * len(sources.dictionary)) + group[doc]
+            lang = langs.indices.to_numpy()[doc].astype(np.int64)
+            _, at, n_docs = np.unique(lang * len(chunks) + chunk, return_inverse=True, return_counts=True)
+            # Rows of the same source lie together, which makes for small shuffle files.
+            keys = (lang * len(sources.dictionary) + sources.indices.to_numpy()[doc]) * len(chunks) + chunk
             order = np.argsort(keys, kind="stable")
-            chunk, doc, counts, keys = chunk[order], doc[order], counts[order], keys[order]
-            firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+            chunk, doc, counts, listed = chunk[order], doc[order], counts[order], n_docs[at[order]] < min_docs
+            firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
             summed = np.add.reduceat(counts, firsts) if len(firsts) else counts
-            in_lang = chunk * len(langs.dictionary) + langs.indices.to_numpy()[doc]
-            _, at, n_docs = np.unique(in_lang, return_inverse=True, return_counts=True)
-            listed = n_docs[at] < min_docs
             ends = np.concatenate([[0], np.cumsum(listed)])[np.append(firsts, len(keys))].astype(np.int32)
             ids = batch.column("doc").take(pa.array(doc[listed]))
-            entries = pa.StructArray.from_arrays([ids, pa.array(counts[listed])], ["doc", "n"])
-            lists = pa.ListArray.from_arrays(pa.array(ends), entries, mask=pa.array(~listed[firsts]))
-            first_doc = pa.array(doc[firsts])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    chunks.take(pa.array(chunk[firsts])),
-                    batch.column("lang").take(first_doc),
-                    batch.column("source").take(first_doc),
-                    pa.array(summed),
-                    lists,
-                ],
-                ["chunk", "lang", "source", "n", "docs"],
-            )
+            lists = pa.ListArray.from_arrays(pa.array(ends), ids, mask=pa.array(~listed[firsts]))
+            group = [batch.column(name).take(pa.array(doc[firsts])) for name in ("lang", "source")]
+            columns = [*group, chunks.take(pa.array(chunk[firsts])), pa.array(summed), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "chunk", "n", "docs"])
 
     numbered = docs.select("lang", "source", "text", F.monotonically_increasing_id().alias("doc"))
-    schema = "chunk string, lang string, source string, n long, docs array<struct<doc:long,n:long>>"
-    return numbered.mapInArrow(count, schema)
+    return numbered.mapInArrow(count, "lang string, source string, chunk string, n long, docs array<long>")
 
 
 def terms(chunk: Column) -> Column:
@@ -140,27 +128,19 @@ def chunk_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     return stored(found.select("lang", "chunk", "term", "times", "certain"), "chunk_terms")
 
 
-def small_enough(table: DataFrame) -> bool:
-    """Whether a stored table of strings and numbers may be sent to every executor."""
-    texts = [F.length(c) for c, kind in table.dtypes if kind == "string"]
-    size = table.agg(F.sum(sum(texts, F.lit(50))).alias("size")).first()["size"]
-    return (size or 0) <= BROADCAST_BYTES
-
-
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """The terms in at least ``min_docs`` documents of a language, and their count in each source.
 
     ``docs`` has lang, source and text without NULLs. Columns: ``lang``, ``term`` and ``counts``,
     a map from source to count.
     """
-    known = chunk_terms(docs, min_docs)
-    known = F.broadcast(known) if small_enough(known) else known
+    # The chunks grow with the corpus, so both sides are dealt out by chunk at every size.
+    known = chunk_terms(docs, min_docs).hint("merge")
     found = chunk_occurrences(docs, min_docs).join(known, ["lang", "chunk"])
-    together = F.array(F.struct(F.lit(None).cast("long").alias("doc"), F.col("n")))
-    found = found.select(
-        "lang", "source", "term", "times", F.explode(F.when(F.col("certain"), together).otherwise(F.col("docs"))).alias("d")
-    )
-    by_doc = found.groupBy("lang", "source", "term", "d.doc").agg(F.sum(F.col("d.n") * F.col("times")).alias("n"))
+    documents = F.when(~F.col("certain"), F.col("docs"))
+    found = found.select("lang", "source", "term", "times", "n", F.posexplode_outer(documents).alias("at", "doc"))
+    once = F.when(F.coalesce("at", F.lit(0)) == 0, F.col("n") * F.col("times")).otherwise(0)
+    by_doc = found.groupBy("lang", "source", "term", "doc").agg(F.sum(once).alias("n"))
     # A document has one language and source, so rows with a document count documents.
     by_source = by_doc.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.count("doc").alias("docs"))
     by_term = by_source.groupBy("lang", "term").agg(

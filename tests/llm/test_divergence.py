@@ -62,9 +62,8 @@ def plain(rows: list[tuple], min_docs: int, top: int) -> set[tuple]:
     return out
 
 
-@pytest.mark.parametrize(("min_docs", "limit"), [(10, 32_000_000), (30, 0)])
-def test_divergence_equals_a_plain_count(spark, rows, monkeypatch, min_docs, limit):
-    monkeypatch.setattr(divergence, "BROADCAST_BYTES", limit)  # 0: the way without a broadcast
+@pytest.mark.parametrize("min_docs", [10, 30])
+def test_divergence_equals_a_plain_count(spark, rows, monkeypatch, min_docs):
     monkeypatch.setattr(divergence, "BYTES_AT_ONCE", 2_000)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
     found = [tuple(r) for r in divergence.source_divergence(docs, min_docs, 7).collect()]
