@@ -73,8 +73,10 @@ CLEAN_VAX_NATIONAL_COLUMNS = [
 ]
 
 
-def parse_feed(raw: DataFrame, spec: FeedSpec, keep_negatives: bool = False) -> DataFrame:
-    """Raw text feed → src_seq, report_date, [state_code], clean measures.
+def parse_feed(
+    raw: DataFrame, spec: FeedSpec, keep_negatives: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Raw text feed → src_seq, report_date, [state_code], clean measures, and the columns ``keep`` as they are.
 
     Columns the feed lacks are treated as all NULL. Codes are kept exactly
     as delivered (no trimming or case change).
@@ -86,7 +88,7 @@ def parse_feed(raw: DataFrame, spec: FeedSpec, keep_negatives: bool = False) ->
     for raw_col, clean_col in spec.measures:
         value = parse_measure(raw_col)
         cols.append((value if keep_negatives else null_if_negative(value)).alias(clean_col))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def repair_in_arrival_order(
@@ -132,20 +134,24 @@ def clean_cases(feed: DataFrame, domain: DataFrame) -> DataFrame:
     return cases_from_parsed(parse_valid_cases(feed), domain)
 
 
-def parse_valid_cases(feed: DataFrame) -> DataFrame:
+def parse_valid_cases(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parsed case rows with a report day and a code (codes not yet checked)."""
-    return parse_feed(feed, CASES).where(
+    return parse_feed(feed, CASES, keep=keep).where(
         F.col("report_date").isNotNull() & F.col("state_code").isNotNull()
     )
 
 
-def cases_from_parsed(parsed: DataFrame, domain: DataFrame) -> DataFrame:
+def cases_from_parsed(parsed: DataFrame, domain: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     """The cleaned cases from parsed rows (or from any superset of each
-    (code, day)'s last deliveries, such as a stored tail of them)."""
+    (code, day)'s last deliveries, such as a stored tail of them).
+
+    ``series`` names columns whose values are cleaned apart from each other, such as fetch attempts.
+    """
+    keys = [*series, "state_code"]
     kept = repair_in_arrival_order(
-        parsed, ["state_code"], CASE_FILLED, CASES.fill_limit, CASE_IMPUTE_PAIRS
+        parsed, keys, CASE_FILLED, CASES.fill_limit, CASE_IMPUTE_PAIRS
     )
-    w = ordered_window(["state_code"], "report_date")
+    w = ordered_window(keys, "report_date")
     kept = kept.withColumns(
         {
             "new_cases_7d_avg": rolling_mean("new_cases", w, 7, 1),
@@ -158,7 +164,7 @@ def cases_from_parsed(parsed: DataFrame, domain: DataFrame) -> DataFrame:
             "total_deaths_per_100k": rate_per_100k("total_deaths", "population"),
         }
     )
-    return out.select(*CLEAN_CASES_COLUMNS)
+    return out.select(*CLEAN_CASES_COLUMNS, *series)
 
 
 # Deliveries per (code, day) that the cases repair can ever look at.

@@ -29,6 +29,7 @@ from panelspark.plans.cleaning import (
     cleaning_audit,
 )
 from panelspark.plans.quality import (
+    ConstraintViolation,
     check_foreign_key,
     find_duplicate_keys,
     null_profile,
@@ -112,14 +113,14 @@ def load_star_schema(
     """
     store = TableStore(spark, root)
     store.create_if_absent(STAR_TABLES)
+    specs = {s.name: s for s in STAR_TABLES}
+    # The cases are kept before the dimension is derived from them, so they are cleaned once.
     batches = {
-        DIM_STATE.name: build_dimension(cases),
-        FACT_CASES.name: cases,
-        FACT_VAX_STATE.name: vax_state,
-        FACT_VAX_NATIONAL.name: vax_national,
+        FACT_CASES.name: cases.persist(StorageLevel.MEMORY_AND_DISK),
+        DIM_STATE.name: build_dimension(cases).persist(StorageLevel.MEMORY_AND_DISK),
+        FACT_VAX_STATE.name: vax_state.persist(StorageLevel.MEMORY_AND_DISK),
+        FACT_VAX_NATIONAL.name: vax_national.persist(StorageLevel.MEMORY_AND_DISK),
     }
-    specs = {s.name: s for s in STAR_TABLES}
-    batches = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in batches.items()}
     try:
         for name, df in batches.items():
             keys = specs[name].keys
@@ -205,7 +206,8 @@ def run_etl(spark: SparkSession, data_dir: str, out_root: str, work_dir: str | N
     The extracted bundle is written once to a staging folder so that the
     pages are parsed once and every later step reads the same rows.
     Returns per-feed row accounting: rows_read = null_keys + unknown_codes +
-    duplicates_removed + rows_out.
+    duplicates_removed + rows_out. ``loaded`` is false where a check refused
+    the load; then no row is written, and the log names the check and its keys.
     """
     started = time.time()
     work_dir = work_dir or new_work_dir(spark, "etl_staging")
@@ -220,6 +222,8 @@ def run_etl(spark: SparkSession, data_dir: str, out_root: str, work_dir: str | N
     cases = clean_cases(raw[CASES.name], domain)
     vax_state = clean_vax_state(raw[VAX_STATE.name], domain)
     vax_national = clean_vax_national(raw[VAX_NATIONAL.name])
+    for df in (cases, vax_state, vax_national):
+        df.persist(StorageLevel.MEMORY_AND_DISK)  # until the load has ended
     audit = (
         cleaning_audit(raw[CASES.name], CASES, domain)
         .unionByName(cleaning_audit(raw[VAX_STATE.name], VAX_STATE, domain))
@@ -234,11 +238,16 @@ def run_etl(spark: SparkSession, data_dir: str, out_root: str, work_dir: str | N
     for name, df in (("cases", cases), ("vax_state", vax_state), ("vax_national", vax_national)):
         for p in null_profile(df).collect():
             log.info("%s: %.1f%% NULL in %s", name, p.null_pct, p.column_name)
-    written = load_star_schema(spark, out_root, cases, vax_state, vax_national)
-    for r in written.collect():
-        log.info("loaded %s: %d rows", r.table_name, r.rows_written)
+    loaded = True
+    try:
+        written = load_star_schema(spark, out_root, cases, vax_state, vax_national)
+        for r in written.collect():
+            log.info("loaded %s: %d rows", r.table_name, r.rows_written)
+    except ConstraintViolation as refused:
+        loaded = False
+        log.error("load refused, nothing written: %s", refused)
     log.info("ETL finished in %.1fs", time.time() - started)
-    return spark.createDataFrame(audit_rows, audit.schema)
+    return spark.createDataFrame(audit_rows, audit.schema).withColumn("loaded", F.lit(loaded))
 
 
 # ---------------------------------------------------------------------------

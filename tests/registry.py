@@ -6,6 +6,10 @@ from panelspark.plans import (
     cleaning,
     cleaning_sql,
     dashboard,
+    history,
+    history_sql,
+    progress,
+    progress_sql,
     quality,
     quality_sql,
     reports,
@@ -38,6 +42,13 @@ REPORTS = {
         "cases_vs_vax_regression",
     )
 }
+REPORTS |= {
+    "reporting_triangle": (history.reporting_triangle_job, history_sql.REPORTING_TRIANGLE_SQL),
+    "case_report_versions": (history.case_report_versions_job, history_sql.CASE_REPORT_VERSIONS_SQL),
+    "surge_periods": (progress.surge_periods_job, progress_sql.SURGE_PERIODS_SQL),
+    "case_rate_by_vax_level": (progress.case_rate_by_vax_level_job, progress_sql.CASE_RATE_BY_VAX_LEVEL_SQL),
+    "weekly_doses": (progress.weekly_doses_job, progress_sql.WEEKLY_DOSES_SQL),
+}
 REPORTS["run_named_query"] = (dashboard.run_named_query_job, reports_sql.NATIONAL_CASES_TREND_SQL)
 
 QUALITY = {
