@@ -293,3 +293,42 @@ def test_repeated_passages_within_a_line_are_removed(spark):
     found = linededup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     texts = {r.doc_id: (r.text, r.removed_lines) for r in found}
     assert texts == {1: (passage, 0), 2: ("", 3), 3: ("Own start. Own end.\nLast line", 3), 4: ("", 4)}
+
+
+def test_nested_excerpts_need_few_groupings(spark, monkeypatch):
+    text = [f"w{i}" for i in range(400)]  # made-up words
+    rows = [(i, " ".join(text[: 20 * (i + 1)])) for i in range(20)]
+    groupings = []
+    monkeypatch.setattr(neardup, "candidates", lambda *given, find=neardup.candidates: groupings.append(1) or find(*given))
+    found = {r.doc_id: r["class"] for r in neardup.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(groupings) <= 4  # three, and one that finds no texts left
+    # From the fourth on, each excerpt holds at least 0.8 of the next one.
+    assert len({found[i] for i in range(3, 20)}) == 1 and len(set(found.values())) == 4
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    draw = random.Random(9)
+    texts = []
+    for _ in range(60):  # made-up words; copies differ by few words, an added end, or a lost beginning
+        text = [f"w{draw.randrange(10**6)}" for _ in range(draw.choice((30, 80, 200)))]
+        texts.append(text)
+        for _ in range(draw.randrange(4)):
+            copy = list(draw.choice(texts[-3:]))
+            for at in draw.sample(range(len(copy)), draw.choice((0, 1, 2, len(copy) // 2))):
+                copy[at] = f"x{draw.randrange(10**6)}"
+            texts.append(copy[draw.choice((0, 1, 3)) :] + ["end"] * draw.choice((0, 0, 2)))
+    numbers = {w: i for i, w in enumerate({w for text in texts for w in text})}
+    lists = [np.array([numbers[w] for w in text]) for text in texts]
+    links = [(i, j) for j in range(len(texts)) for i in range(j) if neardup.similar(lists[i], lists[j], 0.8)]
+    root = list(range(len(texts)))
+    for _ in texts:
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    classes = neardup.duplicate_classes(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    found = defaultdict(set)
+    for r in classes.collect():
+        found[r["class"]].add(r.doc_id)
+    expected = defaultdict(set)
+    for i, least in enumerate(root):
+        expected[least].add(i)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
