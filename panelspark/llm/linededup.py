@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.text import has_word, let, read_table, spare_name, text_key, whole
+from panelspark.llm.text import has_word, let, read_table, spare_name, stored, text_key, whole
 
 WINDOW_LINES = 3
-# Behind a line break, or behind a sentence end with its closing mark and space.
-LINE_START = r"""(?<=\n)|(?<=[.!?…]["'”’)\]]? )|(?<=[。！？])(?!\n)"""
+# Behind a line break, or behind a sentence end with its closing mark and space. The first part
+# rules out most places quickly.
+LINE_START = r"""(?<=[ \n。！？])(?:(?<=\n)|(?<=[.!?…]["'”’)\]]? )|(?<=[。！？])(?!\n))"""
 
 
 def _lines(text: Column) -> Column:
@@ -55,19 +56,16 @@ def _windows(text: Column) -> Column:
 
 def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """For every document with a later occurrence: its id, text key and the line numbers to remove."""
-    windows = docs.select(
-        F.col(f"`{doc_id}`").alias("id"),
-        text_key(F.col(f"`{text}`")).alias("key"),
-        F.explode(_windows(F.col(f"`{text}`"))).alias("w"),
-    ).select("id", "key", "w.*")
-    # Counted before the join, so that a window in a third of all documents is one row here.
-    place = F.struct("id", "key", "start", "end")
-    repeated = (
-        windows.groupBy("h1", "h2")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .filter(F.col("first") != F.col("last"))
-        .select("h1", "h2", "first")
+    hashed = docs.select(
+        F.col(f"`{doc_id}`").alias("id"), text_key(F.col(f"`{text}`")).alias("key"), _windows(F.col(f"`{text}`")).alias("w")
     )
+    # Written once, so that each text is split once.
+    windows = stored(hashed.filter("size(w) > 0"), "windows").select("id", "key", F.inline("w"))
+    # Most windows occur once and go no further. The tables in between are stored before they are
+    # joined: Spark then knows their size, and can split a window that a third of all documents share.
+    often = windows.groupBy("h1", "h2").agg(F.count("*").alias("n")).filter("n > 1").select("h1", "h2")
+    windows = stored(windows.join(stored(often, "often"), ["h1", "h2"]), "repeated")
+    repeated = stored(windows.groupBy("h1", "h2").agg(F.min(F.struct("id", "key", "start", "end")).alias("first")), "first")
     # A later window that overlaps the first occurrence of itself leaves that one whole.
     same = F.col("first.id").eqNullSafe(F.col("id")) & (F.col("first.key") == F.col("key"))
     begin = F.when(same, F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start"))
@@ -83,7 +81,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     The added column is ``removed_lines``, with underscores in front where ``docs`` has that name.
     """
-    gone = repeated_lines(docs, doc_id, text)
+    gone = stored(repeated_lines(docs, doc_id, text), "gone")
     packed = docs.select(
         F.struct("*").alias("doc"),
         F.col(f"`{doc_id}`").alias("id"),
