@@ -196,18 +196,18 @@ def take_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     A document of which the mix takes a part at the end of its source's share is counted in
     if that part is half of it or more.
     """
-    place = spare_name(docs, "place")
+    place, times, copy = (spare_name(docs, name) for name in ("place", "times", "copy"))
     mixed = mix_sources(docs, doc_id, text, source)
     copies = (
         mixed.groupBy("place", "doc_id")
-        .agg(F.sum(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("copies"))
-        .filter("copies > 0")
+        .agg(F.sum(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias(times))
+        .filter(F.col(times) > 0)
     )
     once = docs.withColumn(place, document_key(doc_id, text, source)).dropDuplicates([place, doc_id])
     chosen = once.join(copies, (once[place] == copies["place"]) & once[doc_id].eqNullSafe(copies["doc_id"]))
     return chosen.select(
-        *[once[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(f"{place}_copy")
-    ).drop(f"{place}_copy")
+        *[once[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), copies[times])).alias(copy)
+    ).drop(copy)
 
 
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ The model is fitted on at most ``MAX_TRAINING_ROWS`` labelled documents, the fir
 their id, in one task; scoring covers every document in full. Defined results: NULL and empty
 texts are scored like any text, without features; labels that are NULL teach nothing; a
 document labelled twice counts as toxic if any label says so; repeated rows are each scored;
-without any labels all scores are 0; an empty table gives an empty result.
+without any usable labels all scores are next to 0; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -140,7 +140,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()])], ["weights"])
 
     model = rows.select("text", F.col("toxic").cast("int").alias("toxic")).repartition(1)
-    return np.frombuffer(model.mapInArrow(fit_all, "weights binary").first()["weights"], np.float32)
+    fitted = model.mapInArrow(fit_all, "weights binary").first()
+    if fitted is None:  # no labelled document, so no task had a row
+        return fit([], np.zeros(0, dtype=bool)).astype(np.float32)
+    return np.frombuffer(fitted["weights"], np.float32)
 
 
 def toxicity(text: Column, weights: np.ndarray) -> Column:

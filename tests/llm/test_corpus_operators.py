@@ -332,3 +332,21 @@ def test_classes_equal_those_of_all_pairs(spark):
     for i, least in enumerate(root):
         expected[least].add(i)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+
+
+def test_toxicity_without_usable_labels(spark, docs, empty):
+    labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
+    for none in (labels, labels.limit(0)):
+        found = toxicity.score_documents(docs, none).collect()
+        assert len(found) == docs.count() and all(0 <= r.score < 0.01 and r.predicted == 0 for r in found)
+    assert toxicity.score_documents(empty, labels).count() == 0
+
+
+def test_mix_keeps_columns_named_like_its_own(docs):
+    names = ["copies", "place", "place_copy", "times", "copy", "taken", "target"]
+    wide = docs.select("*", *[F.lit(name).alias(name) for name in names])
+    mixed = mixing.take_mix(wide)
+    assert mixed.columns == wide.columns
+    rows = mixed.collect()
+    assert len(rows) == mixing.take_mix(docs).count() > 0
+    assert all(r[name] == name for r in rows for name in names)
