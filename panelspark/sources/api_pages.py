@@ -39,10 +39,12 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     elems = F.from_json(F.col("body"), "array<string>")
     parsed = pages.withColumn("_elems", elems)
     keys = F.transform(F.col("_elems"), lambda e: F.json_object_keys(e))
-    # from_json is lenient about text after the array, quotes and texts that hold an object. As the
-    # value of a key, only a well-formed body parses, and its schema shows what the array holds.
-    kind = F.schema_of_variant(F.try_parse_json(F.concat(F.lit('{"a":'), F.col("body"), F.lit("}"))))
-    strict = F.coalesce(kind.startswith("OBJECT<a: ARRAY<OBJECT") | (kind == "OBJECT<a: ARRAY<VOID>>"), F.lit(False))
+    # from_json is lenient about text after the array, and about texts that hold an object. A body
+    # must therefore parse as the value of a key and as the only element of an array.
+    objects, strict_json = "array<map<string,string>>", {"allowSingleQuotes": "false"}
+    as_value = F.from_json(F.concat(F.lit('{"a":'), F.col("body"), F.lit("}")), f"struct<a:{objects}>", strict_json)["a"]
+    as_element = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{objects}>", strict_json)
+    strict = as_value.isNotNull() & (F.coalesce(F.size(as_element), F.lit(0)) == 1)
     ok = F.col("http_status") == 200
     return parsed.withColumns(
         {
