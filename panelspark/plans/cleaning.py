@@ -212,27 +212,23 @@ def cleaning_audit(feed: DataFrame, spec: FeedSpec, domain: DataFrame | None) ->
     """Row accounting of one cleaning run, as one row.
 
     rows_read = null_keys + unknown_codes + duplicates_removed + rows_out.
-    Pre-aggregates per (code, day) so that a hot location is combined
-    map-side before the shuffle.
+    Rows are counted per (code, day) before the codes are looked up, so that
+    a hot location is combined map-side before any shuffle.
     """
     parsed = parse_feed(feed, spec)
     key_ok = F.col("report_date").isNotNull()
+    group = ["report_date"]
     if spec.code_col:
         key_ok = key_ok & F.col("state_code").isNotNull()
-        codes = domain.select("state_code", F.lit(True).alias("_known"))
-        tagged = parsed.join(codes, on="state_code", how="left")
-        known = F.coalesce(F.col("_known"), F.lit(False))
         group = ["state_code", "report_date"]
+    per_key = parsed.withColumn("_ok", key_ok).groupBy(*group, "_ok").agg(F.count(F.lit(1)).alias("n"))
+    if spec.code_col:
+        codes = domain.select("state_code", F.lit(True).alias("_listed"))
+        per_key = per_key.join(codes, on="state_code", how="left").withColumn(
+            "_known", F.col("_ok") & F.coalesce(F.col("_listed"), F.lit(False))
+        )
     else:
-        tagged = parsed
-        known = F.lit(True)
-        group = ["report_date"]
-    per_key = (
-        tagged.withColumn("_ok", key_ok)
-        .withColumn("_known", F.when(F.col("_ok"), known).otherwise(F.lit(False)))
-        .groupBy(*group, "_ok", "_known")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+        per_key = per_key.withColumn("_known", F.col("_ok"))
     return per_key.agg(
         F.sum("n").alias("rows_read"),
         F.sum(F.when(~F.col("_ok"), F.col("n")).otherwise(0)).alias("null_keys"),

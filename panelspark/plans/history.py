@@ -43,12 +43,12 @@ REBUILT_CASES = TableSpec(
 )
 
 
-def reporting_triangle(feed: DataFrame, domain: DataFrame) -> DataFrame:
-    """New cases of each report day as known after each number of days, without the rollup.
+def known_changes(feed: DataFrame, domain: DataFrame) -> DataFrame:
+    """By how much each day's landings change what is known of a report day, without the rollup.
 
-    A delivery counts from its landing day on, until one with a greater ``src_seq`` lands. Only
-    deliveries that raise a code's greatest ``src_seq`` change what is known. Their changes are
-    summed per report day and lag and then added up, so no lag is joined with earlier ones.
+    Only deliveries that raise a code's greatest ``src_seq`` change what is known. Columns:
+    ``report_date``, ``lag_days`` and the changes of ``cases``, ``values`` (codes with a number)
+    and ``codes``. Sums up to a lag give what was known by then.
     """
     parsed = exclude_code(parse_valid_cases(feed, keep=["fetched_at"]), ROLLUP_CODE)
     lag_days = F.date_diff(utc_date("fetched_at"), F.col("report_date")).alias("lag_days")
@@ -62,13 +62,22 @@ def reporting_triangle(feed: DataFrame, domain: DataFrame) -> DataFrame:
     def change(now: F.Column, earlier: F.Column) -> F.Column:
         return F.sum(F.when(raised, F.coalesce(now, F.lit(0)) - F.coalesce(earlier, F.lit(0))).otherwise(0))
 
-    changes = landed.withColumn("before", before).groupBy("report_date", "lag_days").agg(
+    return landed.withColumn("before", before).groupBy("report_date", "lag_days").agg(
         change(F.col("last.new_cases"), F.col("before.new_cases")).alias("cases"),
         change(F.col("last.new_cases").isNotNull().cast("int"), F.col("before.new_cases").isNotNull().cast("int")).alias(
             "values"
         ),
         F.count_if(F.col("before").isNull()).alias("codes"),
     )
+
+
+def reporting_triangle(feed: DataFrame, domain: DataFrame) -> DataFrame:
+    """New cases of each report day as known after each number of days, without the rollup.
+
+    A delivery counts from its landing day on, until one with a greater ``src_seq`` lands. The
+    changes per report day and lag are added up, so no lag is joined with earlier ones.
+    """
+    changes = known_changes(feed, domain)
     so_far = ordered_window(["report_date"], "lag_days").rowsBetween(Window.unboundedPreceding, 0)
     known = changes.select(
         "report_date",

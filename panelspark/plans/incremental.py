@@ -121,10 +121,9 @@ class CasesMaintainer:
         if last is not None and tag <= last:
             log.info("batch %s already applied (last %s); skipped", tag, last)
             return 0
-        parsed = parse_valid_cases(raw_rows).join(
-            self.domain.select("state_code"), on="state_code", how="left_semi"
-        )
+        parsed = parse_valid_cases(raw_rows)
         fresh = last_rows_per_group(parsed, ["state_code", "report_date"], "src_seq", CASES_TAIL_ROWS).drop("_slot")
+        fresh = fresh.join(self.domain.select("state_code"), on="state_code", how="left_semi")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self._merge(fresh, tag)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.formatting import utc_date
 from panelspark.functions.numeric import round_half_even
 from panelspark.functions.parsing import parse_iso_day, parse_measure
-from panelspark.operators.cleaning import ensure_columns
+from panelspark.operators.cleaning import ensure_columns, keep_known_codes
 from panelspark.plans.cleaning import parse_feed
 from panelspark.session import new_work_dir
 from panelspark.sources.feeds import CASES, FEEDS, FeedSpec
@@ -39,12 +39,14 @@ def require_empty(check: DataFrame, what: str, sample: int = 5) -> None:
         raise ConstraintViolation(f"{what}: violations found, e.g. {[r.asDict() for r in rows]}")
 
 
-def valid_key_rows(feed: DataFrame, spec: FeedSpec, domain: DataFrame, keep_negatives: bool) -> DataFrame:
-    """Parsed rows with a day, a code, and a code known to the domain."""
-    parsed = parse_feed(feed, spec, keep_negatives=keep_negatives).where(
+def keyed_rows(feed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Parsed rows with a day and a code, negatives included.
+
+    Whether a code is known is looked up after grouping: a code may hold a large share of all rows.
+    """
+    return parse_feed(feed, spec, keep_negatives=True).where(
         F.col("report_date").isNotNull() & F.col("state_code").isNotNull()
     )
-    return parsed.join(domain.select("state_code"), on="state_code", how="left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -81,13 +83,14 @@ def check_unique(feed: DataFrame, domain: DataFrame, spec: FeedSpec = CASES) ->
     n_rows counts every row (copies included); n_deliveries counts distinct
     deliveries (src_seq).
     """
-    rows = valid_key_rows(feed, spec, domain, keep_negatives=True)
+    rows = keyed_rows(feed, spec)
     per_delivery = rows.groupBy("report_date", "state_code", "src_seq").agg(F.count(F.lit(1)).alias("_n"))
-    return (
+    repeated = (
         per_delivery.groupBy("report_date", "state_code")
         .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_deliveries"))
         .where(F.col("n_rows") > 1)
     )
+    return keep_known_codes(repeated, "state_code", domain)
 
 
 def check_foreign_key(facts: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -127,8 +130,11 @@ def negative_counts(feed: DataFrame, domain: DataFrame, spec: FeedSpec = CASES)
     Every measure gets a row, zero included; text that does not parse never
     counts.
     """
-    rows = valid_key_rows(feed, spec, domain, keep_negatives=True)
-    counts = rows.agg(*[F.count_if(F.col(c) < 0).alias(c) for c in spec.clean_measures])
+    per_code = keyed_rows(feed, spec).groupBy("state_code").agg(
+        *[F.count_if(F.col(c) < 0).alias(c) for c in spec.clean_measures]
+    )
+    known = keep_known_codes(per_code, "state_code", domain)
+    counts = known.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in spec.clean_measures])
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("negatives"))
              for c in spec.clean_measures]
     return counts.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
@@ -239,19 +245,18 @@ def quarantine_bad_rows(feed: DataFrame, domain: DataFrame, spec: FeedSpec = CAS
 # ---------------------------------------------------------------------------
 
 
-def _per_delivery(feed: DataFrame, domain: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One row per (report_date, state_code, src_seq); copies merged map-side."""
-    rows = valid_key_rows(feed, spec, domain, keep_negatives=True)
-    return rows.groupBy("report_date", "state_code", "src_seq").agg(
+def _per_delivery(feed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """One row per (report_date, state_code, src_seq); copies merged map-side, codes not yet checked."""
+    return keyed_rows(feed, spec).groupBy("report_date", "state_code", "src_seq").agg(
         *[F.first(c, ignorenulls=False).alias(c) for c in spec.clean_measures]
     )
 
 
 def duplicate_deliveries(feed: DataFrame, domain: DataFrame, spec: FeedSpec = CASES) -> DataFrame:
     """Location-days delivered more than once, and how many distinct versions."""
-    deliveries = _per_delivery(feed, domain, spec)
+    deliveries = _per_delivery(feed, spec)
     version = F.struct(*[F.col(c) for c in spec.clean_measures])
-    return (
+    repeated = (
         deliveries.groupBy("report_date", "state_code")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
@@ -261,11 +266,12 @@ def duplicate_deliveries(feed: DataFrame, domain: DataFrame, spec: FeedSpec = CA
         )
         .where(F.col("deliveries") >= 2)
     )
+    return keep_known_codes(repeated, "state_code", domain)
 
 
 def report_revisions(feed: DataFrame, domain: DataFrame, spec: FeedSpec = CASES) -> DataFrame:
     """First and last delivered cumulative cases of repeated location-days."""
-    deliveries = _per_delivery(feed, domain, spec)
+    deliveries = _per_delivery(feed, spec)
     per_key = (
         deliveries.groupBy("report_date", "state_code")
         .agg(
@@ -275,7 +281,7 @@ def report_revisions(feed: DataFrame, domain: DataFrame, spec: FeedSpec = CASES)
         )
         .where(F.col("_n") >= 2)
     )
-    return per_key.select(
+    return keep_known_codes(per_key, "state_code", domain).select(
         "report_date",
         "state_code",
         "first_total_cases",
@@ -299,10 +305,10 @@ def late_report_lag(
         parse_iso_day(spec.date_col).alias("report_date"),
         F.col("fetched_at"),
     ).where(F.col("report_date").isNotNull() & F.col("state_code").isNotNull())
-    rows = rows.join(domain.select("state_code"), on="state_code", how="left_semi")
     lag = F.datediff(utc_date("fetched_at"), F.col("report_date")).cast("int")
     once = rows.groupBy("state_code", "src_seq").agg(F.first(lag).alias("lag_days"))
     per_lag = once.groupBy("state_code", "lag_days").agg(F.count(F.lit(1)).alias("_n"))
+    per_lag = keep_known_codes(per_lag, "state_code", domain)
     w = Window.partitionBy("state_code").orderBy("lag_days")
     code_total = Window.partitionBy("state_code")
     ranked = per_lag.withColumns(

@@ -58,20 +58,19 @@ def _cases_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CASES.table)
 
 
-def _valid_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed cases with a day, a code and a known code; negatives set to NULL."""
-    parsed = drop_null_keys(parse_feed(_cases_raw(spark, data_dir), CASES), ["report_date", "state_code"])
-    return keep_known_codes(parsed, "state_code", locations(spark, data_dir))
-
+def _last_deliveries(spark: SparkSession, data_dir: str, repairs: dict) -> DataFrame:
+    """Per (code, day) its last delivery, negatives set to NULL, with ``repairs`` computed over the
+    deliveries in arrival order (every delivered row counts).
 
-def _last_deliveries(parsed: DataFrame, repairs: dict) -> DataFrame:
-    """Per (code, day) its last delivery, with ``repairs`` computed over the
-    deliveries in arrival order (every delivered row counts)."""
+    Codes are checked on the few rows that are left, so no raw row is shuffled by its code alone.
+    """
+    parsed = drop_null_keys(parse_feed(_cases_raw(spark, data_dir), CASES), ["report_date", "state_code"])
     slots = last_rows_per_group(parsed, ["state_code", "report_date"], "src_seq", CASES_TAIL_ROWS)
     w = ordered_window(["state_code"], "report_date", "src_seq")
     exprs = {name: build(w) for name, build in repairs.items()}
     exprs["_kept"] = is_last_of_run("report_date", w)
-    return slots.withColumns(exprs).where(F.col("_kept")).select(*KEYED)
+    kept = slots.withColumns(exprs).where(F.col("_kept")).select(*KEYED)
+    return keep_known_codes(kept, "state_code", locations(spark, data_dir))
 
 
 # -- casts and row filters ---------------------------------------------------
@@ -139,21 +138,21 @@ def complete_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_last_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location and day, the whole last-delivered row, unrepaired."""
-    return _last_deliveries(_valid_known(spark, data_dir), {})
+    return _last_deliveries(spark, data_dir, {})
 
 
 def impute_delta_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last delivery per location and day, NULL daily counts derived from the
     cumulative counts of the delivery before."""
     repairs = {d: (lambda w, d=d, c=c: impute_daily(d, c, w)) for c, d in CASE_IMPUTE_PAIRS}
-    return _last_deliveries(_valid_known(spark, data_dir), repairs)
+    return _last_deliveries(spark, data_dir, repairs)
 
 
 def forward_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last delivery per location and day, NULL totals carried from up to three
     deliveries before."""
     repairs = {c: (lambda w, c=c: forward_fill(c, w, CASES.fill_limit)) for c in CASE_FILLED}
-    return _last_deliveries(_valid_known(spark, data_dir), repairs)
+    return _last_deliveries(spark, data_dir, repairs)
 
 
 def rolling_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:

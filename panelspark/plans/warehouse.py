@@ -28,15 +28,15 @@ from panelspark.plans.cleaning import (
     clean_vax_state,
     cleaning_audit,
 )
+from panelspark.plans.cleaning_runs import log_dropped_rows, log_missing_values
 from panelspark.plans.quality import (
     ConstraintViolation,
     check_foreign_key,
     find_duplicate_keys,
-    null_profile,
     require_empty,
 )
 from panelspark.session import new_work_dir
-from panelspark.sources.api_pages import extract_feeds, fallback_tables, feed_from_bundle
+from panelspark.sources.api_pages import extract_to, feed_from_bundle
 from panelspark.sources.feeds import CASES, VAX_NATIONAL, VAX_STATE
 from panelspark.sources.table_store import (
     TableSpec,
@@ -211,11 +211,7 @@ def run_etl(spark: SparkSession, data_dir: str, out_root: str, work_dir: str | N
     """
     started = time.time()
     work_dir = work_dir or new_work_dir(spark, "etl_staging")
-    bundle_path = f"{work_dir}/raw_bundle"
-    extract_feeds(read_table(spark, data_dir, "api_pages"), fallback_tables(spark, data_dir)).write.partitionBy(
-        "feed"
-    ).parquet(bundle_path)
-    bundle = spark.read.parquet(bundle_path)
+    bundle = extract_to(spark, data_dir, f"{work_dir}/raw_bundle")
     log.info("extracted in %.1fs", time.time() - started)
     domain = locations(spark, data_dir)
     raw = {f.name: feed_from_bundle(bundle, f.name) for f in (CASES, VAX_STATE, VAX_NATIONAL)}
@@ -229,15 +225,10 @@ def run_etl(spark: SparkSession, data_dir: str, out_root: str, work_dir: str | N
         .unionByName(cleaning_audit(raw[VAX_STATE.name], VAX_STATE, domain))
         .unionByName(cleaning_audit(raw[VAX_NATIONAL.name], VAX_NATIONAL, None))
     )
-    audit_rows = audit.collect()
-    for r in audit_rows:
-        log.info(
-            "%s: read %d, null keys %d, unknown codes %d, duplicates %d, out %d",
-            r.feed, r.rows_read, r.null_keys, r.unknown_codes, r.duplicates_removed, r.rows_out,
-        )
+    audit = spark.createDataFrame(audit.collect(), audit.schema)  # one row per feed
+    log_dropped_rows(audit)
     for name, df in (("cases", cases), ("vax_state", vax_state), ("vax_national", vax_national)):
-        for p in null_profile(df).collect():
-            log.info("%s: %.1f%% NULL in %s", name, p.null_pct, p.column_name)
+        log_missing_values(name, df)
     loaded = True
     try:
         written = load_star_schema(spark, out_root, cases, vax_state, vax_national)
@@ -247,7 +238,7 @@ def run_etl(spark: SparkSession, data_dir: str, out_root: str, work_dir: str | N
         loaded = False
         log.error("load refused, nothing written: %s", refused)
     log.info("ETL finished in %.1fs", time.time() - started)
-    return spark.createDataFrame(audit_rows, audit.schema).withColumn("loaded", F.lit(loaded))
+    return audit.withColumn("loaded", F.lit(loaded))
 
 
 # ---------------------------------------------------------------------------

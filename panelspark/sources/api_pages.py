@@ -15,6 +15,8 @@ large number of pages is never gathered into one task.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from panelspark.session import new_work_dir
 from panelspark.sources.feeds import FEEDS, all_raw_columns
 from panelspark.sources.tables import read_table
 
+log = logging.getLogger("panelspark")
+
 RAW_COLUMNS = all_raw_columns()
 RECORD_SCHEMA = "struct<" + ",".join(f"`{c}`:string" for c in RAW_COLUMNS) + ">"
 DECLARED = {f.name: f.raw_columns for f in FEEDS}
@@ -155,6 +159,12 @@ def failed_attempts(pages: DataFrame) -> DataFrame:
     )
 
 
+def log_failed_attempts(pages: DataFrame) -> None:
+    """Log each failed attempt; they are fetched part by part, so any number of them may exist."""
+    for r in failed_attempts(pages).toLocalIterator():
+        log.warning("attempt %s (%s) failed: %s, first bad page %s", r.attempt_id, r.endpoint, r.reason, r.bad_page_offset)
+
+
 def bad_pages(pages: DataFrame) -> DataFrame:
     """Pages that are not 200, or 200 with a body that is not an array of objects."""
     classified = classify_pages(pages)
@@ -263,7 +273,10 @@ def fallback_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def paged_json_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paged_json_records(_pages(spark, data_dir))
+    """The records of all successful attempts; the failed ones are logged."""
+    pages = _pages(spark, data_dir)
+    log_failed_attempts(pages)
+    return paged_json_records(pages)
 
 
 def fetch_attempt_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,5 +294,18 @@ def page_schema_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_schema_drift(spark, _pages(spark, data_dir))
 
 
+def extract_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the raw bundle to the new folder ``path``, by feed, and log the rows and source of each feed."""
+    bundle = extract_feeds(_pages(spark, data_dir), fallback_tables(spark, data_dir))
+    bundle.write.partitionBy("feed").parquet(path)
+    written = spark.read.schema(bundle.schema).parquet(path).select(*bundle.columns)
+    counts = {r.feed: r for r in written.groupBy("feed").agg(F.max("source").alias("source"), F.count("*").alias("n")).collect()}
+    for feed in FEEDS:
+        found = counts.get(feed.name)
+        log.info("extracted %s: %d rows from %s", feed.name, found.n if found else 0, found.source if found else "no source")
+    return written
+
+
 def extract_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_feeds(_pages(spark, data_dir), fallback_tables(spark, data_dir))
+    """The raw bundle of the newest attempts and fallbacks, written to the shared folder."""
+    return extract_to(spark, data_dir, new_work_dir(spark, "raw_bundle"))

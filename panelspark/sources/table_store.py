@@ -168,6 +168,13 @@ class TableStore:
             )
         return Staged(spec.name, list(parts))
 
+    def stage_empty(self, spec: TableSpec, parts: Sequence[str], version: str) -> Staged:
+        """Write partitions without rows as ``version``, so that a commit empties them."""
+        for part in parts:
+            path = f"{self._data_dir(spec.name)}/{spec.partition_col}={part}/version={version}"
+            self.spark.createDataFrame([], spec.schema).write.parquet(path)
+        return Staged(spec.name, list(parts))
+
     def commit(self, version: str, staged: Sequence[Staged], tag: int | None = None) -> None:
         """Make every staged table of ``version`` visible at once."""
         now = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())

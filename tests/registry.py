@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from panelspark.plans import (
     cleaning,
+    cleaning_runs,
     cleaning_sql,
     dashboard,
     history,
@@ -12,20 +13,24 @@ from panelspark.plans import (
     progress_sql,
     quality,
     quality_sql,
+    recent_days,
+    recent_days_sql,
     reports,
     reports_sql,
     steps,
     steps_sql,
     warehouse,
     warehouse_sql,
+    withdrawals,
+    withdrawals_sql,
 )
 from panelspark.sources import api_landing, api_pages, api_pages_sql, csv_feed, serving, serving_sql
 from panelspark.streaming import ingest, ingest_sql
 
 CLEANING = {
-    "clean_cases": (cleaning.clean_cases_job, cleaning_sql.CLEAN_CASES_SQL),
-    "clean_vax_state": (cleaning.clean_vax_state_job, cleaning_sql.CLEAN_VAX_STATE_SQL),
-    "clean_vax_national": (cleaning.clean_vax_national_job, cleaning_sql.CLEAN_VAX_NATIONAL_SQL),
+    "clean_cases": (cleaning_runs.cases_run, cleaning_sql.CLEAN_CASES_SQL),
+    "clean_vax_state": (cleaning_runs.vax_state_run, cleaning_sql.CLEAN_VAX_STATE_SQL),
+    "clean_vax_national": (cleaning_runs.vax_national_run, cleaning_sql.CLEAN_VAX_NATIONAL_SQL),
     "build_dimension": (cleaning.build_dimension_job, cleaning_sql.BUILD_DIMENSION_SQL),
 }
 
@@ -47,6 +52,9 @@ REPORTS |= {
     "case_report_versions": (history.case_report_versions_job, history_sql.CASE_REPORT_VERSIONS_SQL),
     "surge_periods": (progress.surge_periods_job, progress_sql.SURGE_PERIODS_SQL),
     "case_rate_by_vax_level": (progress.case_rate_by_vax_level_job, progress_sql.CASE_RATE_BY_VAX_LEVEL_SQL),
+    "nowcast": (recent_days.nowcast_job, recent_days_sql.NOWCAST_SQL),
+    "forecast_features": (recent_days.forecast_features_job, recent_days_sql.FORECAST_FEATURES_SQL),
+    "withdraw_landing_runs": (withdrawals.withdraw_landing_runs_job, withdrawals_sql.WITHDRAW_LANDING_RUNS_SQL),
     "weekly_doses": (progress.weekly_doses_job, progress_sql.WEEKLY_DOSES_SQL),
 }
 REPORTS["run_named_query"] = (dashboard.run_named_query_job, reports_sql.NATIONAL_CASES_TREND_SQL)

@@ -136,7 +136,7 @@ def test_only_a_whole_array_of_objects_is_a_valid_body(spark):
         '[{"state":"A"}]': True, "[]": True, ' [ {"a":{"c":[1]}} , {} ] ': True, '[{"state":"A","state":"B"}]': True,
         '[{"state":"A"}], "b": 1': False, '[{"a":1}],[{"b":2}]': False, '[{"a":1}] x': False, '[{"a":1}': False,
         '{"a":1}': False, '["{\\"a\\":1}"]': False, "[null]": False, "[{'a':1}]": False, "": False, '[{"a":1}]}': False,
-    }
+    }
     rows = [(i, 0, 10, 200, body) for i, body in enumerate(bodies)]
     pages = spark.createDataFrame(rows, "attempt_id long, page_offset long, page_limit int, http_status int, body string")
     found = {r.body: r.valid for r in api_pages.classify_pages(pages).collect()}
