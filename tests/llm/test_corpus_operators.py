@@ -38,7 +38,7 @@ def texts() -> list[str | None]:
         base, base, " ".join(words), prose(2, 150), shared + "\n" + prose(3, 80), prose(4, 80) + "\n" + shared,
         None, "", " \n\t ", "one", "a b c d e f g h " * 30, "x" * 20_000, "é ́ <|endoftext|> \x1c It's 12# İΣ",
         "the menu | home | news | more.\n" + prose(6, 60), prose(7, 40) + "\nReleased under the MIT License.",
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")
