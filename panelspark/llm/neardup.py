@@ -8,13 +8,17 @@ number of edits leaves them. An alignment of the texts then decides: two documen
 most a fifth of the longer one's words are inserted, deleted or replaced. Documents connected by
 links form one class.
 
-Equal texts are merged first. Texts that share a pair of hashes form a group with those of like
-length, and each member is compared with the most central one of its group, which shares pairs with
-most others. The comparisons thus grow in proportion to the texts however large a group is. Members
-unlike their center may still be near-duplicates of each other, as where many documents fill the same
-template. They take new sketches from the runs that none of these centers has, or from all runs where
-none is left, and form new groups by them. That goes on until no two texts share a pair. A link can
-only be missed where texts share no pair, which becomes likely as they near the least similarity.
+Equal texts are merged first. Texts that share a pair of hashes form a group. In a group of up to
+``SMALL_GROUP`` texts all are compared with each other. A larger one is divided by length, and each
+member is compared with the most central one, which is in most of these groups. The comparisons thus
+grow in proportion to the texts however large a group is. Members unlike their center may still be
+near-duplicates of each other, as where many documents fill the same template, and of members that
+are like it. All of these take new sketches from the runs that none of their centers has, and form new
+groups by them; texts that are unlike a center but have no such run take all runs. That goes on until
+no two texts share a pair.
+
+A link can still be missed in two cases: where two texts share no pair, which becomes likely as they
+near the least similarity, and in a large group where the center has all runs that they share.
 
 Defined results: NULL and texts without words are equal to each other; texts of fewer than
 five words are only grouped with equal ones; repeated rows fall into one class; long texts are
@@ -30,7 +34,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import connected_components
@@ -39,8 +43,10 @@ from panelspark.llm.text import read_table, spare_name, stored, whole, word_hash
 RUN_WORDS = 5
 PICKS = 48  # hashes in a sketch
 MIN_SIMILARITY = 0.8
+SMALL_GROUP = 8  # texts of a group that are all compared with each other
 STRIDE = 16  # words compared at once along a diagonal of the alignment
 
+
 def labelled_runs(words: np.ndarray) -> np.ndarray:
     """Hash of every run of ``RUN_WORDS`` words, where a repeated run differs by its occurrence."""
     n = len(words) - RUN_WORDS + 1
@@ -160,15 +166,26 @@ def row_keys(doc_id: str, text: str) -> list[Column]:
 
 
 def candidates(texts: DataFrame, least: float) -> DataFrame:
-    """Pairs of a text and the center of a group it is in: ``node``, ``center``, ``near``.
+    """Pairs of texts to compare: ``node``, ``center``, ``near``, ``large``.
 
-    ``texts`` has one row per different text: node, length and picks. ``near`` is false where the
-    lengths alone rule the similarity out.
+    ``texts`` has one row per different text: node, length and picks. In small groups each two texts
+    make a pair; in large ones each text and the group's center do, and ``large`` is true. ``near`` is
+    false where the lengths alone rule the similarity out.
     """
     picks = texts.select("node", "length", F.explode("picks").alias("pick"))
-    sizes = stored(picks.groupBy("pick").agg(F.count("*").alias("size")).filter("size > 1"), "sizes")
-    shared = picks.join(sizes, "pick").groupBy("node", "length").agg(
-        F.sum("size").alias("rank"), F.collect_set("pick").alias("picks")
+    # One text more than a small group holds tells a large one, whose other texts are not moved.
+    place = F.row_number().over(Window.partitionBy("pick").orderBy("node"))
+    few = picks.withColumn("place", place).filter(F.col("place") <= SMALL_GROUP + 1)
+    groups = few.groupBy("pick").agg(F.array_sort(F.collect_list(F.struct("node", "length"))).alias("texts"))
+    groups = stored(groups.filter(F.size("texts") > 1), "groups")
+    small = groups.filter(F.size("texts") <= SMALL_GROUP).select("texts", F.posexplode("texts").alias("at", "a"))
+    small = small.select("a", F.explode(F.slice("texts", F.col("at") + 2, SMALL_GROUP)).alias("b"))
+    small = small.select(
+        F.col("a.node").alias("node"), F.col("b.node").alias("center"), _near("a.length", "b.length", least), F.lit(False).alias("large")
+    )
+    large = groups.filter(F.size("texts") > SMALL_GROUP).select("pick")
+    shared = picks.join(large, "pick").groupBy("node", "length").agg(
+        F.count("*").alias("rank"), F.collect_set("pick").alias("picks")
     )
     # Each length belongs to two bands, so that texts which may be similar have one in common.
     band = F.floor(F.log(F.greatest("length", F.lit(1)).cast("double")) / -log(least) + 1e-9)
@@ -177,8 +194,13 @@ def candidates(texts: DataFrame, least: float) -> DataFrame:
     centers = members.groupBy("pick", "band").agg(F.max(F.struct("rank", "node", "length")).alias("first"))
     centers = centers.select("pick", "band", F.col("first.node").alias("center"), F.col("first.length").alias("other"))
     met = members.join(stored(centers, "centers"), ["pick", "band"]).filter(F.col("node") != F.col("center"))
-    near = F.least("length", "other") >= least * F.greatest("length", "other") - 1e-6
-    return met.select("node", "center", near.alias("near")).distinct()
+    met = met.select("node", "center", _near("length", "other", least), F.lit(True).alias("large"))
+    pairs = small.filter("near").unionByName(met).groupBy("node", "center")
+    return pairs.agg(F.max("near").alias("near"), F.max("large").alias("large"))
+
+
+def _near(length: str, other: str, least: float) -> Column:
+    return (F.least(length, other) >= least * F.greatest(length, other) - 1e-6).alias("near")
 
 
 def _runs(words: np.ndarray) -> np.ndarray:
@@ -186,46 +208,53 @@ def _runs(words: np.ndarray) -> np.ndarray:
 
 
 def compared(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
-    """The pairs (node, center) with ``lacking``: NULL for similar texts, else a bit for each run.
+    """The pairs with ``alike``, whether the texts are similar, and for large groups ``lacking``.
 
-    A bit is set where the center lacks that run of the text. ``words`` has node and words.
+    That has a bit for each run of the text, set where the center lacks it. ``words`` has node and words.
     """
 
-    @F.arrow_udf("binary")
-    def check(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            lacking = [
-                None if similar(a, b, least) else np.packbits(~np.isin(_runs(a), _runs(b))).tobytes()
-                for a, b in zip(_lists(left), _lists(right), strict=True)
-            ]
-            yield pa.array(lacking, pa.binary())
+    @F.arrow_udf("struct<alike:boolean,lacking:binary>")
+    def check(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for left, right, large in batches:
+            alike, lacking = [], []
+            for a, b, wanted in zip(_lists(left), _lists(right), large.to_pylist(), strict=True):
+                alike.append(similar(a, b, least))
+                lacking.append(np.packbits(~np.isin(_runs(a), _runs(b))).tobytes() if wanted else None)
+            yield pa.StructArray.from_arrays(
+                [pa.array(alike, pa.bool_()), pa.array(lacking, pa.binary())], ["alike", "lacking"]
+            )
+
+    centers = words.select(F.col("node").alias("center"), F.col("words").alias("b"))
+    members = pairs.groupBy("node").agg(F.collect_list(F.struct("center", "large")).alias("centers"))
+    members = words.join(members, "node").select("node", F.col("words").alias("a"), F.inline("centers"))
+    return members.join(centers, "center").select("node", "center", "large", check("a", "b", "large").alias("c")).select(
+        "node", "center", "large", "c.*"
+    )
 
-    centers = pairs.select(F.col("center").alias("node")).distinct()
-    centers = stored(words.join(centers, "node").select(F.col("node").alias("center"), F.col("words").alias("b")), "center_words")
-    members = pairs.groupBy("node").agg(F.collect_list("center").alias("centers"))
-    members = words.join(members, "node").select("node", F.col("words").alias("a"), F.explode("centers").alias("center"))
-    return members.join(centers, "center").select("node", "center", check("a", "b").alias("lacking"))
 
+def regrouped(left_over: DataFrame, words: DataFrame) -> DataFrame:
+    """New picks of texts from the runs that are set in all of ``lacking``: node, length, picks, lacking.
 
-def regrouped(unlike: DataFrame, words: DataFrame) -> DataFrame:
-    """New picks of texts from the runs that are set in all of ``lacking``: node, length, picks, lacking."""
+    Where no run is left, a text takes all of them, or none if it is ``alike`` all its centers.
+    """
 
     @F.arrow_udf("struct<picks:array<long>,lacking:binary>")
-    def pick(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for lists, masks in batches:
+    def pick(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for lists, masks, alike in batches:
             picks, rest = [], []
-            for a, lacking in zip(_lists(lists), masks.to_pylist(), strict=True):
+            for a, lacking, settled in zip(_lists(lists), masks.to_pylist(), alike.to_pylist(), strict=True):
                 runs = _runs(a)
                 every = np.packbits(np.ones(len(runs), bool))
                 left = np.bitwise_and.reduce([every, *(np.frombuffer(mask, np.uint8) for mask in lacking)])
-                left = left if left.any() else every
+                left = left if settled or left.any() else every
                 picks.append(ordered_pairs(runs[np.unpackbits(left, count=len(runs)).astype(bool)]))
                 rest.append(left.tobytes())
             yield pa.StructArray.from_arrays(
                 [pa.array(picks, pa.list_(pa.int64())), pa.array(rest, pa.binary())], ["picks", "lacking"]
             )
 
-    known = words.join(unlike, "node").select("node", F.size("words").alias("length"), pick("words", "lacking").alias("p"))
+    known = words.join(left_over, "node")
+    known = known.select("node", F.size("words").alias("length"), pick("words", "lacking", "alike").alias("p"))
     return known.select("node", "length", "p.*")
 
 
@@ -242,16 +271,21 @@ def links(docs: DataFrame, texts: DataFrame, doc_id: str, text: str, least: floa
     found = []
     while not pairs.isEmpty():
         results = stored(compared(pairs.filter("near"), words, least), "compared")
-        found.append(results.filter("lacking IS NULL").select(F.col("node").alias("u"), F.col("center").alias("v")))
+        found.append(results.filter("alike").select(F.col("node").alias("u"), F.col("center").alias("v")))
         # Texts of unlike length are not compared: the center leaves, and all runs of the text count.
-        unlike = results.filter("lacking IS NOT NULL").select("node", "lacking")
-        far = pairs.filter("NOT near").select("node", F.lit(None).cast("binary").alias("lacking"))
-        unlike = unlike.unionByName(far)
+        far = pairs.filter("NOT near").select("node", "center", F.lit(False).alias("alike"), F.lit(None).cast("binary").alias("lacking"))
+        met = results.filter("large").select("node", "center", "alike", "lacking").unionByName(far)
+        # Texts like their center may also be like those that are not, so both go on.
+        divided = stored(met.filter("NOT alike").select("center").distinct(), "divided")
+        left_over = met.join(divided, "center", "left_semi").drop("center")
         if earlier is not None:
-            again = unlike.select("node").distinct()
-            unlike = unlike.unionByName(earlier.join(again, "node", "left_semi").select("node", "lacking"))
-        unlike = unlike.groupBy("node").agg(F.collect_list("lacking").alias("lacking"))
-        earlier = stored(regrouped(unlike, words), "regrouped")
+            again = left_over.select("node").distinct()
+            before = earlier.select("node", F.lit(True).alias("alike"), "lacking")
+            left_over = left_over.unionByName(before.join(again, "node", "left_semi"))
+        left_over = left_over.groupBy("node").agg(F.collect_list("lacking").alias("lacking"), F.min("alike").alias("alike"))
+        left_over = stored(left_over, "left_over")
+        words = stored(words.join(left_over.select("node"), "node", "left_semi"), "words")
+        earlier = stored(regrouped(left_over, words), "regrouped")
         pairs = stored(candidates(earlier, least), "pairs")
     return reduce(DataFrame.unionByName, found) if found else pairs.selectExpr("node AS u", "center AS v")
 

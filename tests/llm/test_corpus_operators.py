@@ -270,6 +270,22 @@ def test_near_copies_are_found_close_to_the_least_similarity(spark):
     assert all(found[i] == found[i + 1] for i in range(0, 600, 2))
 
 
+def test_a_text_is_compared_with_both_of_its_unlike_near_copies(spark):
+    draw = random.Random(5)
+    rows = []
+    for i in range(0, 36, 3):
+        first = [f"w{draw.randrange(10**7)}" for _ in range(300)]  # made-up words
+        middle, last = list(first), list(first)
+        for at in range(100, 175):
+            last[at] = f"x{draw.randrange(10**7)}"
+        middle[100:175:3] = last[100:175:3]  # 25 changes from the first, 50 from the last
+        rows += [(i + k, " ".join(text)) for k, text in enumerate((first, middle, last))]
+    classes = neardup.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {row["doc_id"]: row["class"] for row in classes}
+    assert all(found[i] == found[i + 1] == found[i + 2] for i in range(0, 36, 3))
+    assert len(set(found.values())) == 12
+
+
 def test_statements_of_neighbouring_licenses_are_told_apart():
     known = [licenses.Notice(name, text, 0.8) for name, texts in licenses.NOTICES.items() for text in texts]
     clues = {clue for notice in known for clue in notice.clues}
