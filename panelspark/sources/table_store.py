@@ -147,7 +147,8 @@ class TableStore:
         """Write ``rows`` as ``version`` of the given partitions (not yet visible).
 
         Within each file rows are sorted by the natural key, which clusters
-        per-location reads when the key starts with the location code.
+        per-location reads when the key starts with the location code. Rows are
+        dealt out by partition; Spark splits large partitions over several tasks.
         """
         rows = conform_to_schema(rows, spec.schema)
         out = rows.withColumn("version", F.lit(version))
@@ -155,9 +156,7 @@ class TableStore:
             out = out.withColumn(spec.partition_col, spec.partition_value())
             if parts is None:
                 parts = [r[0] for r in out.select(spec.partition_col).distinct().collect()]
-            out = out.repartitionByRange(spec.partition_col, *spec.keys).sortWithinPartitions(
-                spec.partition_col, *spec.keys
-            )
+            out = out.hint("rebalance", F.col(spec.partition_col)).sortWithinPartitions(spec.partition_col, *spec.keys)
             out.write.mode("append").partitionBy(spec.partition_col, "version").parquet(
                 self._data_dir(spec.name)
             )
@@ -184,7 +183,8 @@ class TableStore:
         self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.json(
             f"{self._commit_dir()}/{version}"
         )
-        self._log = None
+        if self._log is not None:  # known rows are not read again with each commit
+            self._log += [dict(zip(("version", "table", "part", "tag", "committed_at"), row, strict=True)) for row in rows]
 
     def create_if_absent(self, specs: Sequence[TableSpec]) -> None:
         """Give each missing table an empty committed version; existing data stays."""
