@@ -62,16 +62,25 @@ def nowcast(feed: DataFrame, domain: DataFrame, first: str = "2021-06-30", last:
 def _weeks_around(feed: DataFrame, first: str, last: str) -> DataFrame:
     """Per Monday and code: cases of the two weeks before as known then, and of the week after."""
     monday = F.next_day("report_date", "MON")  # the first one after the report day
+    parsed = exclude_code(parse_valid_cases(feed, keep=["fetched_at"]), ROLLUP_CODE)
+    rows = parsed.select(*KEY, "src_seq", "new_cases", utc_date("fetched_at").alias("landed"))
+
+    def latest_before(day: F.Column) -> F.Column:
+        return F.max_by("new_cases", F.when(F.col("landed") < day, F.col("src_seq")))
+
+    # One row per report day and code, before it is handed to the three Mondays.
+    by_day = rows.groupBy(*KEY).agg(
+        F.max_by("new_cases", "src_seq").alias("target"),
+        latest_before(monday).alias("week1"),
+        latest_before(F.date_add(monday, 7)).alias("week2"),
+    )
     uses = F.array(
-        F.struct(F.date_sub(monday, 7).alias("as_of"), F.lit("target").alias("week")),
-        F.struct(monday.alias("as_of"), F.lit("week1").alias("week")),
-        F.struct(F.date_add(monday, 7).alias("as_of"), F.lit("week2").alias("week")),
+        F.struct(F.date_sub(monday, 7).alias("as_of"), F.lit("target").alias("week"), F.col("target").alias("cases")),
+        F.struct(monday.alias("as_of"), F.lit("week1").alias("week"), F.col("week1").alias("cases")),
+        F.struct(F.date_add(monday, 7).alias("as_of"), F.lit("week2").alias("week"), F.col("week2").alias("cases")),
     )
-    parsed = exclude_code(parse_valid_cases(feed, keep=["fetched_at"]), ROLLUP_CODE)
-    rows = parsed.select(*KEY, "src_seq", "new_cases", utc_date("fetched_at").alias("landed"), F.inline(uses))
-    rows = rows.where(F.col("as_of").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    rows = rows.where((F.col("week") == "target") | (F.col("landed") < F.col("as_of")))
-    latest = rows.groupBy("as_of", "week", *KEY).agg(F.max(F.struct("src_seq", "new_cases"))["new_cases"].alias("cases"))
+    latest = by_day.select("state_code", F.inline(uses))
+    latest = latest.where(F.col("as_of").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
     def cases(week: str) -> F.Column:
         return F.when(F.col("week") == week, F.col("cases"))
