@@ -270,16 +270,19 @@ def duplicate_deliveries(feed: DataFrame, domain: DataFrame, spec: FeedSpec = CA
 
 
 def report_revisions(feed: DataFrame, domain: DataFrame, spec: FeedSpec = CASES) -> DataFrame:
-    """First and last delivered cumulative cases of repeated location-days."""
-    deliveries = _per_delivery(feed, spec)
+    """First and last delivered cumulative cases of repeated location-days.
+
+    Copies of a delivery share their ``src_seq``, so they need no grouping of their own.
+    """
     per_key = (
-        deliveries.groupBy("report_date", "state_code")
+        keyed_rows(feed, spec).groupBy("report_date", "state_code")
         .agg(
-            F.count(F.lit(1)).alias("_n"),
+            F.min("src_seq").alias("_first"),
+            F.max("src_seq").alias("_last"),
             F.min_by("total_cases", "src_seq").alias("first_total_cases"),
             F.max_by("total_cases", "src_seq").alias("last_total_cases"),
         )
-        .where(F.col("_n") >= 2)
+        .where(F.col("_first") < F.col("_last"))
     )
     return keep_known_codes(per_key, "state_code", domain).select(
         "report_date",

@@ -55,3 +55,18 @@ def test_clustered_read_skips_other_months(spark, sf001):
     months = {r.report_month for r in df.select("report_month").distinct().collect()}
     assert months == {"2022-01", "2022-02"}
     assert df.count() == cases.where("state_code = 'CA' and report_date between '2022-01-10' and '2022-02-20'").count()
+
+
+def test_revisions_take_one_grouping(spark, sf001):
+    from panelspark.plans.quality import report_revisions_job
+
+    plan = plan_of(report_revisions_job(spark, sf001))
+    assert "src_seq" not in "".join(line for line in plan.split("\n") if "Exchange hashpartitioning" in line)
+
+
+def test_forecast_rows_group_each_day_before_it_is_handed_to_mondays(spark, sf001):
+    from panelspark.plans.recent_days import _weeks_around
+    from panelspark.sources.tables import read_table
+
+    plan = plan_of(_weeks_around(read_table(spark, sf001, "case_reports"), "2021-02-01", "2023-06-19"))
+    assert "HashAggregate" in plan.split("Generate")[1] and "SortAggregate" not in plan
