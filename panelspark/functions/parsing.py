@@ -22,14 +22,19 @@ ISO_DAY_PATTERN = (
 # optional exponent. Rejects "NaN", "1d", "2f", "1,234" and empty text.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+BLANKS = " \t\n\v\f\r"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip_blanks(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing whitespace (spaces, tabs, line breaks).
+
+    Trimming fixed characters is several times faster than replacing a pattern.
+    """
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def parse_iso_day(c: Column | str) -> Column:
@@ -39,7 +44,7 @@ def parse_iso_day(c: Column | str) -> Column:
     impossible days such as ``2021-02-30``, gives NULL. No time-zone shift.
     """
     c = _col(c)
-    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DAY_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
 def is_decimal_text(c: Column | str) -> Column:

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import capped_percent, rate_per_100k
-from panelspark.functions.parsing import null_if_negative, parse_iso_day, parse_measure
-from panelspark.operators.cleaning import ensure_columns
+from panelspark.functions.parsing import parse_iso_day, parse_measure
+from panelspark.operators.cleaning import ensure_columns, null_negatives
 from panelspark.operators.timeseries import (
     delta_from_cumulative,
     forward_fill,
@@ -79,16 +79,16 @@ def parse_feed(
     """Raw text feed → src_seq, report_date, [state_code], clean measures, and the columns ``keep`` as they are.
 
     Columns the feed lacks are treated as all NULL. Codes are kept exactly
-    as delivered (no trimming or case change).
+    as delivered (no trimming or case change). Negative values are dropped in
+    a step of their own, so that each text is parsed once.
     """
     raw = ensure_columns(raw, spec.raw_columns)
     cols = [F.col("src_seq").cast("bigint").alias("src_seq"), parse_iso_day(spec.date_col).alias("report_date")]
     if spec.code_col:
         cols.append(F.col(spec.code_col).alias("state_code"))
-    for raw_col, clean_col in spec.measures:
-        value = parse_measure(raw_col)
-        cols.append((value if keep_negatives else null_if_negative(value)).alias(clean_col))
-    return raw.select(*cols, *keep)
+    cols += [parse_measure(raw_col).alias(clean_col) for raw_col, clean_col in spec.measures]
+    parsed = raw.select(*cols, *keep)
+    return parsed if keep_negatives else null_negatives(parsed, spec.clean_measures)
 
 
 def repair_in_arrival_order(

@@ -70,3 +70,11 @@ def test_forecast_rows_group_each_day_before_it_is_handed_to_mondays(spark, sf00
 
     plan = plan_of(_weeks_around(read_table(spark, sf001, "case_reports"), "2021-02-01", "2023-06-19"))
     assert "HashAggregate" in plan.split("Generate")[1] and "SortAggregate" not in plan
+
+
+def test_cleaning_parses_each_measure_once(spark):
+    from panelspark.functions.parsing import DECIMAL_PATTERN
+    from panelspark.sources.feeds import CASES
+
+    raw = spark.createDataFrame([], ", ".join(["src_seq long", *[f"{c} string" for c in CASES.raw_columns]]))
+    assert plan_of(cleaning.parse_feed(raw, CASES)).count(DECIMAL_PATTERN) == len(CASES.measures)
