@@ -126,7 +126,8 @@ class TableStore:
         if parts is not None:
             versions = {p: v for p, v in versions.items() if p in set(parts)}
         if not versions:
-            return self.spark.createDataFrame([], spec.schema)
+            # The limit tells Spark that no rows can come, so it leaves out joins with them.
+            return self.spark.createDataFrame([], spec.schema).limit(0)
         base = self._data_dir(spec.name)
         if spec.partition_col:
             paths = [f"{base}/{spec.partition_col}={p}/version={v}" for p, v in sorted(versions.items())]

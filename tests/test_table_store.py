@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelspark.session import new_work_dir
-from panelspark.sources.table_store import TableSpec, TableStore, new_version_id
+from panelspark.sources.table_store import TableSpec, TableStore, new_version_id, upsert_rows
 
 NUMBERS = TableSpec(
     name="numbers",
@@ -41,3 +41,11 @@ def test_known_commits_are_not_read_again(spark):
     known = store._log
     assert known is not None and store.last_tag() == 4
     assert sorted(map(str, known)) == sorted(map(str, TableStore(spark, store.root).commits()))
+
+
+def test_first_rows_of_a_table_are_not_joined_with_earlier_ones(spark):
+    store = TableStore(spark, new_work_dir(spark, "test_first_rows"))
+    store.create_if_absent([NUMBERS])
+    merged = upsert_rows(store.read(NUMBERS), spark.range(5).selectExpr("id", "'a' AS kind"), ["id"])
+    assert "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert merged.count() == 5
