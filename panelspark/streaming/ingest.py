@@ -39,7 +39,8 @@ from pyspark.sql.types import (
 )
 
 from panelspark.functions.formatting import utc_date, utc_hour_start
-from panelspark.functions.parsing import null_if_negative, parse_iso_day, parse_measure
+from panelspark.functions.parsing import parse_iso_day, parse_measure
+from panelspark.operators.cleaning import null_negatives
 from panelspark.plans.cleaning import clean_vax_national
 from panelspark.plans.incremental import CasesMaintainer
 from panelspark.plans.reports import kpi_totals
@@ -100,13 +101,16 @@ STREAM_QUARANTINE = TableSpec(
 def row_failures(raw: DataFrame, domain: DataFrame, spec: FeedSpec = CASES) -> DataFrame:
     """Rows failing validation on their own (no other row needed), with reasons."""
     codes = domain.select(F.col("state_code").alias("_code"), F.lit(True).alias("_known"))
-    tagged = raw.join(codes, F.col(spec.code_col) == F.col("_code"), "left")
-    day = parse_iso_day(spec.date_col)
+    # Each text is parsed once, before the rules that look at its value.
+    values = {f"_{clean_col}": parse_measure(raw_col) for raw_col, clean_col in spec.measures}
+    parsed = raw.withColumns({"_day": parse_iso_day(spec.date_col), **values})
+    tagged = parsed.join(codes, F.col(spec.code_col) == F.col("_code"), "left")
+    day = F.col("_day")
     known = F.coalesce(F.col("_known"), F.lit(False))
     bad_number = F.lit(False)
     negative = F.lit(False)
-    for raw_col, _ in spec.measures:
-        v = parse_measure(raw_col)
+    for raw_col, clean_col in spec.measures:
+        v = F.col(f"_{clean_col}")
         bad_number = bad_number | (F.col(raw_col).isNotNull() & v.isNull())
         negative = negative | F.coalesce(v < 0, F.lit(False))
     flags = [
@@ -139,17 +143,19 @@ def stream_case_ingest(
         if _applied(store, batch_id):
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        bad = (
+            row_failures(batch, domain)
+            .dropDuplicates(["src_seq", "reason"])
+            .withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
-            bad = (
-                row_failures(batch, domain)
-                .dropDuplicates(["src_seq", "reason"])
-                .withColumn("batch", F.lit(batch_id).cast("bigint"))
-            )
             version = new_version_id()
             staged = [store.stage(STREAM_QUARANTINE, bad, version)]
             store.commit(version, staged)
             maintainer.apply(batch, tag=batch_id)
         finally:
+            bad.unpersist()
             batch.unpersist()
 
     run_to_end(stream, handle, checkpoint)
@@ -247,8 +253,9 @@ def _valid_parsed(stream: DataFrame, domain: DataFrame) -> DataFrame:
         F.col("fetched_at"),
         parse_iso_day(CASES.date_col).alias("report_date"),
         F.col(CASES.code_col).alias("state_code"),
-        *[null_if_negative(parse_measure(r)).alias(c) for r, c in CASES.measures],
+        *[parse_measure(r).alias(c) for r, c in CASES.measures],
     ).where(F.col("report_date").isNotNull() & F.col("state_code").isNotNull())
+    parsed = null_negatives(parsed, CASES.clean_measures)
     return parsed.join(domain.select("state_code"), on="state_code", how="left_semi")
 
 

@@ -92,3 +92,13 @@ def test_a_table_of_many_files_streams_like_one_file(spark, data_root):
         stream = ingest._table_stream(spark, data_dir, "case_reports")
         ingest.run_to_end(stream, count, new_work_dir(spark, "test_folder_checkpoint"))
     assert counts == [table.count()] * 2
+
+
+def test_validation_parses_each_measure_once(spark):
+    from panelspark.functions.parsing import DECIMAL_PATTERN
+    from panelspark.sources.feeds import CASES
+    from panelspark.streaming.ingest import row_failures
+
+    raw = spark.createDataFrame([], ", ".join(["src_seq long", *[f"{c} string" for c in CASES.raw_columns]]))
+    failures = row_failures(raw, spark.createDataFrame([], "state_code string"))
+    assert failures._jdf.queryExecution().executedPlan().toString().count(DECIMAL_PATTERN) == len(CASES.measures)
