@@ -258,15 +258,24 @@ def regrouped(left_over: DataFrame, words: DataFrame) -> DataFrame:
     return known.select("node", "length", "p.*")
 
 
+def texts_words(docs: DataFrame, texts: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The words of ``texts`` (node, key1, key2) as short hashes: ``node``, ``words``.
+
+    Repeated rows are dropped by the keys they are joined by, so the words are not shuffled for it.
+    """
+    keyed = docs.select(*row_keys(doc_id, text), F.col(f"`{text}`").alias("text"))
+    keyed = keyed.join(texts.select("node", "key1", "key2"), ["key1", "key2"])
+    # Half of each hash will do to tell words apart within two texts.
+    short = F.transform(word_hashes(F.col("text")), lambda h: F.shiftright(h, 32).cast("int"))
+    found = keyed.select("key1", "key2", "node", short.alias("words")).dropDuplicates(["key1", "key2"])
+    return found.select("node", "words")
+
+
 def links(docs: DataFrame, texts: DataFrame, doc_id: str, text: str, least: float) -> DataFrame:
     """The pairs of similar texts found in all groups: ``u``, ``v``."""
     pairs = stored(candidates(texts, least), "pairs")
     met = pairs.select(F.explode(F.array("node", "center")).alias("node")).distinct()
-    keyed = docs.select(*row_keys(doc_id, text), F.col(f"`{text}`").alias("text"))
-    keyed = keyed.join(texts.select("node", "key1", "key2").join(met, "node"), ["key1", "key2"])
-    # Half of each hash will do to tell words apart within two texts.
-    short = F.transform(word_hashes(F.col("text")), lambda h: F.shiftright(h, 32).cast("int"))
-    words = stored(keyed.select("node", short.alias("words")).dropDuplicates(["node"]), "words")
+    words = stored(texts_words(docs, texts.join(met, "node"), doc_id, text), "words")
     earlier = None
     found = []
     while not pairs.isEmpty():
@@ -300,10 +309,14 @@ def duplicate_classes(
     sketch = sketches(F.col(f"`{text}`")).alias("sketch")
     found = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), *row_keys(doc_id, text), sketch)
     found = stored(found.select("doc_id", "key1", "key2", "sketch.*"), "sketches")
-    texts = stored(found.dropDuplicates(["node"]).drop("doc_id"), "texts")
-    classes = connected_components(links(docs, texts, doc_id, text, least))
-    return found.join(classes, "node", "left").select(
-        "doc_id", "key1", "key2", F.coalesce("root", "node").alias("class")
+    texts = found.dropDuplicates(["node"]).drop("doc_id").withColumnRenamed("node", "digest")
+    # While texts are compared, numbers stand for them: digests would fill most of what is shuffled.
+    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
+    classes = connected_components(links(docs, texts.drop("digest"), doc_id, text, least))
+    roots = texts.select(F.col("node").alias("root"), F.col("digest").alias("class"))
+    classes = classes.join(texts.select("node", "digest"), "node").join(roots, "root")
+    return found.join(classes.select(F.col("digest").alias("node"), "class"), "node", "left").select(
+        "doc_id", "key1", "key2", F.coalesce("class", "node").alias("class")
     )
 
 

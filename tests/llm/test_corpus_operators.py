@@ -366,3 +366,12 @@ def test_mix_keeps_columns_named_like_its_own(docs):
     rows = mixed.collect()
     assert len(rows) == mixing.take_mix(docs).count() > 0
     assert all(r[name] == name for r in rows for name in names)
+
+
+def test_words_of_texts_are_not_shuffled_to_drop_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "one two three")] * 2 + [(2, "four five")], "doc_id long, text string")
+    texts = docs.distinct().select(F.col("doc_id").cast("string").cast("binary").alias("node"), *neardup.row_keys("doc_id", "text"))
+    words = neardup.texts_words(docs, texts.hint("merge"), "doc_id", "text")
+    above, joined, _ = words._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")
+    assert joined and "Exchange" not in above
+    assert sorted(len(r.words) for r in words.collect()) == [2, 3]
